@@ -97,9 +97,15 @@ def endpoint_columns(track: Column) -> dict[str, Column]:
     }
 
 
-def metric_columns(track: Column, radius_km: float = config.EARTH_RADIUS_KM) -> dict[str, Column]:
-    """All trajectory metrics of one flight, by output column name."""
-    altitudes = valid_altitudes(track)
+def metric_columns(
+    track: Column, radius_km: float = config.EARTH_RADIUS_KM, altitudes: Column | None = None
+) -> dict[str, Column]:
+    """All trajectory metrics of one flight, by output column name.
+
+    ``altitudes`` may name an already computed :func:`valid_altitudes` column,
+    so the filter over the points runs once per row instead of once per metric.
+    """
+    altitudes = valid_altitudes(track) if altitudes is None else altitudes
     return {
         "track_points": point_count(track),
         "flown_km": flown_km(track, radius_km),

@@ -71,12 +71,15 @@ def enrich(rows: DataFrame, radius_m: float = config.CONFIDENCE_RADIUS_M, earth_
 
     ``row_index`` is carried through when present, for deduplication.
     """
+    # The valid altitudes feed two metrics; projecting them first keeps Spark
+    # from filtering each track twice.
+    rows = rows.withColumn("_altitudes", trk.valid_altitudes(F.col("track")))
     derived = {
         "duration_min": clean.duration_minutes(),
         **time_columns(),
         **airport_columns(),
         **confidence_columns(radius_m),
-        **trk.metric_columns(F.col("track"), earth_radius_km),
+        **trk.metric_columns(F.col("track"), earth_radius_km, F.col("_altitudes")),
     }
     lineage = [schema.ROW_INDEX] if schema.ROW_INDEX in rows.columns else []
     return rows.select(

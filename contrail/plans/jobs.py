@@ -32,10 +32,11 @@ class Inputs:
     weekday_names: DataFrame
 
 
-def inputs(spark: SparkSession, folder: str) -> Inputs:
+def inputs(spark: SparkSession, folder: str, track_fields: tuple[str, ...] | None = None) -> Inputs:
+    """The input tables; ``track_fields`` limits the point fields read from tracks."""
     base = folder.rstrip("/")
     return Inputs(
-        exports=spark.read.parquet(f"{base}/flight_exports.parquet"),
+        exports=ex.read_export_table(spark, f"{base}/flight_exports.parquet", track_fields),
         listing=spark.read.parquet(f"{base}/export_files.parquet"),
         weekday_names=spark.read.parquet(f"{base}/weekday_names.parquet"),
     )
@@ -54,8 +55,9 @@ def raw_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched clean flights, the staging rows."""
-    return enrich.staging_rows(raw(spark, folder))
+    """Enriched clean flights, the staging rows; tracks are read with the metric fields only."""
+    t = inputs(spark, folder, ex.METRIC_POINT_FIELDS)
+    return enrich.staging_rows(ex.scan_export_table(t.exports, t.listing))
 
 
 # --- sources ---------------------------------------------------------------
@@ -224,7 +226,7 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_flight_etl(spark: SparkSession, folder: str) -> DataFrame:
-    t = inputs(spark, folder)
+    t = inputs(spark, folder, ex.METRIC_POINT_FIELDS)
     return pipeline.run_flight_etl(t.exports, t.listing, t.weekday_names, pipeline.Warehouse(scratch_path(spark, "warehouse")))
 
 
@@ -370,7 +372,7 @@ def profile_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Load a warehouse, then run the stored busiest-airports statement on it."""
-    t = inputs(spark, folder)
+    t = inputs(spark, folder, ex.METRIC_POINT_FIELDS)
     target = pipeline.Warehouse(scratch_path(spark, "warehouse"))
     pipeline.run_flight_etl(t.exports, t.listing, t.weekday_names, target)
     return run_sql(spark, target, "top_airports")

@@ -32,6 +32,34 @@ class ExportError(ValueError):
     """The export cannot be loaded: no selected file, or a required column is missing."""
 
 
+# Point fields the trajectory metrics read; the rest need not leave the file.
+METRIC_POINT_FIELDS = ("latitude", "longitude", "altitude")
+
+
+def pruned_schema(found: T.StructType, track_fields: tuple[str, ...]) -> T.StructType:
+    """``found`` with the track's points cut down to ``track_fields``.
+
+    Spark cannot prune struct fields read inside array lambdas, so scans that
+    only compute metrics pass this schema to the reader instead.
+    """
+    fields = []
+    for f in found.fields:
+        if f.name == "track" and isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType):
+            point = T.StructType([p for p in f.dataType.elementType.fields if p.name in track_fields])
+            fields.append(T.StructField(f.name, T.ArrayType(point, f.dataType.containsNull), f.nullable))
+        else:
+            fields.append(f)
+    return T.StructType(fields)
+
+
+def read_export_table(spark: SparkSession, path: str, track_fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Read a consolidated export table, optionally keeping only some point fields."""
+    table = spark.read.parquet(path)
+    if track_fields is None:
+        return table
+    return spark.read.schema(pruned_schema(table.schema, track_fields)).parquet(path)
+
+
 def is_selected_file(name: Column) -> Column:
     """True for names matching ``*.snappy.parquet`` that are not markers or hidden files."""
     return (
@@ -120,7 +148,9 @@ def scan_export_table(exports: DataFrame, listing: DataFrame | None = None, all_
     )
 
 
-def scan_export_folder(spark: SparkSession, folder: str, all_columns: bool = False) -> DataFrame:
+def scan_export_folder(
+    spark: SparkSession, folder: str, all_columns: bool = False, track_fields: tuple[str, ...] | None = None
+) -> DataFrame:
     """Raw frame from a folder of delivered part files (not recursive).
 
     Only ``*.snappy.parquet`` files are listed; Spark itself skips names starting
@@ -143,7 +173,10 @@ def scan_export_folder(spark: SparkSession, folder: str, all_columns: bool = Fal
     else:
         payload = list(schema.REQUIRED_COLUMNS)
         # An explicit schema prunes the unused export columns at the scan.
-        df = reader.schema(schema.required_schema()).parquet(folder)
+        wanted = schema.required_schema()
+        if track_fields is not None:
+            wanted = pruned_schema(wanted, track_fields)
+        df = reader.schema(wanted).parquet(folder)
     return df.select(
         *payload,
         # File names are URL-encoded in the metadata path; the base name is the
