@@ -60,6 +60,16 @@ def flights(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.staging_rows(ex.scan_export_table(t.exports, t.listing))
 
 
+def staged_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched clean flights written once below the checkpoint folder and read back.
+
+    For jobs that read the flights in two differently pruned branches (a
+    baseline and the flights joined to it): the raw export and its tracks are
+    then scanned once, and both branches read flat Parquet columns.
+    """
+    return pipeline.sink_staging(flights(spark, folder), scratch_path(spark, "staging"))
+
+
 # --- sources ---------------------------------------------------------------
 
 
@@ -305,23 +315,23 @@ def route_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relative_delay(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.relative_delay(flights(spark, folder))
+    return kpi.relative_delay(staged_flights(spark, folder))
 
 
 def delay_class_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.delay_class_counts(flights(spark, folder))
+    return kpi.delay_class_counts(staged_flights(spark, folder))
 
 
 def delay_top_deviations(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.top_deviations(flights(spark, folder))
+    return kpi.top_deviations(staged_flights(spark, folder))
 
 
 def delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.delay_histogram(flights(spark, folder))
+    return kpi.delay_histogram(staged_flights(spark, folder))
 
 
 def route_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.route_delay_summary(flights(spark, folder))
+    return kpi.route_delay_summary(staged_flights(spark, folder))
 
 
 # --- profiles --------------------------------------------------------------

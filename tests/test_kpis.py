@@ -105,3 +105,21 @@ def test_delay_histogram_sums_and_widens_constant_range(spark):
     bins = kpi.delay_histogram(st).collect()
     assert len(bins) == 50 and sum(b["flights"] for b in bins) == 5
     assert bins[0]["lower"] == pytest.approx(-0.5) and bins[-1]["upper"] == pytest.approx(0.5)
+
+
+def test_approx_capacity_sketch_path_stays_in_band(spark):
+    # Made-up airport with 300 slots, enough to use the sketch rather than the exact value.
+    demands = [1 + (i * 7) % 5 + (i % 11 == 0) * 6 for i in range(300)]
+    st = staging(spark, slots("HUBX", demands))
+    got = kpi.approx_capacity_estimate(st).collect()
+    xs = sorted(demands)
+
+    def q(p):
+        pos = p * (len(xs) - 1)
+        lo = int(pos)
+        hi = min(lo + 1, len(xs) - 1)
+        return xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
+
+    assert len(got) == 1 and q(0.89) <= got[0]["capacity"] <= q(0.91)
+    exact = kpi.capacity_estimate(st).collect()[0]["capacity"]
+    assert exact == pytest.approx(q(0.9))
