@@ -101,17 +101,19 @@ def fact_flight(
     airport_rows: int | None = None,
     buckets: int | None = None,
     max_broadcast_rows: int = MAX_BROADCAST_AIRPORTS,
+    flight_rows: int | None = None,
 ) -> DataFrame:
     """One row per staging flight with its date and airport keys and metrics.
 
     ``airport_rows`` is the airport dimension's row count when the caller knows
     it (for example from a written table); it is counted otherwise. The
-    dimension is broadcast only below ``max_broadcast_rows``.
+    dimension is broadcast only below ``max_broadcast_rows``. ``flight_rows``,
+    when known, sizes the id buckets.
     """
     if airport_rows is None:
         airport_rows = airports.count()
     small = airport_rows <= max_broadcast_rows
-    keyed = with_dense_ids(flights, list(schema.FLIGHT_KEY), "flight_id", buckets)
+    keyed = with_dense_ids(flights, list(schema.FLIGHT_KEY), "flight_id", buckets, flight_rows)
     joined = (
         keyed.withColumn("date_id", date_key(F.col("flight_date")))
         .join(_airport_lookup(airports, "origin", small), "origin", "left")

@@ -83,7 +83,11 @@ def build_star(
     write_table(warehouse.dim_airport(staging), f"{folder}/dim_airport")
     out["dim_airport"] = spark.read.parquet(f"{folder}/dim_airport")
     airport_rows = out["dim_airport"].count()
-    write_table(warehouse.fact_flight(staging, out["dim_airport"], airport_rows), f"{folder}/fact_flight")
+    flight_rows = staging.count()  # Parquet footers when staging is a written table
+    write_table(
+        warehouse.fact_flight(staging, out["dim_airport"], airport_rows, flight_rows=flight_rows),
+        f"{folder}/fact_flight",
+    )
     out["fact_flight"] = spark.read.parquet(f"{folder}/fact_flight")
     return out
 
