@@ -166,6 +166,18 @@ def hourly_demand(flights: DataFrame) -> DataFrame:
     )
 
 
+def hourly_arrivals(flights: DataFrame) -> DataFrame:
+    """Arrivals per known destination and UTC hour slot of arrival; empty slots have no row.
+
+    The landing-side counterpart of :func:`hourly_demand`, for arrival capacity.
+    """
+    return (
+        flights.filter(is_known(F.col("destination")))
+        .groupBy(F.col("destination").alias("airport"), utc_hour_slot(F.col("lastSeen")).alias("slot"))
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+
+
 def capacity_from_demand(
     demand: DataFrame, quantile: float = config.CAPACITY_QUANTILE, min_slots: int = config.CAPACITY_MIN_SLOTS
 ) -> DataFrame:
@@ -343,6 +355,25 @@ def delay_histogram(
     return equal_width_histogram(values, "delay", bins)
 
 
+def route_delay_by_day(flights: DataFrame, min_flights: int = config.ROUTE_MIN_FLIGHTS) -> DataFrame:
+    """Per baseline route and departure date: flights per delay class.
+
+    Baselines span the whole period, so a route whose daily counts drift from
+    normal towards slower shows a worsening trend.
+    """
+    return (
+        classified_delays(flights, min_flights)
+        .withColumn("flight_date", F.to_date("departure_ts"))
+        .groupBy("origin", "destination", "flight_date")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count_if(F.col("delay_class") == config.DELAY_SLOWER).cast("bigint").alias("slower"),
+            F.count_if(F.col("delay_class") == config.DELAY_FASTER).cast("bigint").alias("faster"),
+            F.count_if(F.col("delay_class") == config.DELAY_NORMAL).cast("bigint").alias("normal"),
+        )
+    )
+
+
 def route_delay_summary(flights: DataFrame, min_flights: int = config.ROUTE_MIN_FLIGHTS) -> DataFrame:
     """Per baseline route: n, mean, σ and flights per delay class."""
     return classified_delays(flights, min_flights).groupBy("origin", "destination").agg(

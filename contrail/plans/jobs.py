@@ -290,6 +290,10 @@ def capacity_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.hourly_demand(flights(spark, folder))
 
 
+def airport_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return kpi.hourly_arrivals(flights(spark, folder))
+
+
 def capacity_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.capacity_estimate(flights(spark, folder))
 
@@ -330,6 +334,10 @@ def delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.delay_histogram(staged_flights(spark, folder))
 
 
+def route_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return kpi.route_delay_by_day(staged_flights(spark, folder))
+
+
 def route_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.route_delay_summary(staged_flights(spark, folder))
 

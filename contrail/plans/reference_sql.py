@@ -307,6 +307,17 @@ DELAY_CLASS_COUNTS_SQL = _with(
 DELAY_TOP_DEVIATIONS_SQL = _with(
     "SELECT * FROM delays ORDER BY abs(delay_min) DESC, icao24, departure_ts, duration_min LIMIT 50", DELAY_CTE
 )
+ROUTE_DELAY_BY_DAY_SQL = _with("""
+SELECT origin, destination, CAST(departure_ts AS DATE) AS flight_date, count(*) AS flights,
+       count(*) FILTER (WHERE delay_class = 'slower') AS slower,
+       count(*) FILTER (WHERE delay_class = 'faster') AS faster,
+       count(*) FILTER (WHERE delay_class = 'normal') AS normal
+FROM delays GROUP BY ALL
+""", DELAY_CTE)
+AIRPORT_HOURLY_ARRIVALS_SQL = _with("""
+SELECT destination AS airport, date_trunc('hour', arrival_ts) AS slot, count(*) AS arrivals
+FROM flights WHERE destination <> 'UNKNOWN' GROUP BY 1, 2
+""")
 ROUTE_DELAY_SUMMARY_SQL = _with("""
 SELECT b.origin, b.destination, b.flights, b.mean_min, b.stddev_min,
        count(*) FILTER (WHERE d.delay_class = 'slower') AS slower,
@@ -467,6 +478,8 @@ ORACLE_SQL = {
     "delay_top_deviations": DELAY_TOP_DEVIATIONS_SQL,
     "delay_histogram": DELAY_HISTOGRAM_SQL,
     "route_delay_summary": ROUTE_DELAY_SUMMARY_SQL,
+    "route_delay_by_day": ROUTE_DELAY_BY_DAY_SQL,
+    "airport_hourly_arrivals": AIRPORT_HOURLY_ARRIVALS_SQL,
     "profile_shape": PROFILE_SHAPE_SQL,
     "profile_nulls": PROFILE_NULLS_SQL,
     "profile_coverage": PROFILE_COVERAGE_SQL,
