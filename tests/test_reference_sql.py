@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -11,6 +13,8 @@ from tests.conftest import assert_same_rows, data_dir
 
 BATCH_JOBS = sorted(name for name in ORACLE_SQL if not name.startswith("stream_"))
 TABLES = ("flight_exports", "export_files", "weekday_names")
+# sf0.1 takes several minutes; CONTRAIL_LARGE_TESTS=1 adds it.
+FOLDERS = ["sf0.01", "odd"] + (["sf0.1"] if os.environ.get("CONTRAIL_LARGE_TESTS") else [])
 
 
 def duckdb_rows(folder: str, sql: str):
@@ -21,7 +25,7 @@ def duckdb_rows(folder: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_job_matches_reference_sql(spark, name, folder):
     tables = f"{data_dir()}/{folder}"
