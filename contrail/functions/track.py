@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from contrail import config
-from contrail.functions.geo import haversine_km, is_present, nan_to_null
+from contrail.functions.geo import arc_km, haversine_km, haversine_term, is_present, nan_to_null
 
 
 def point_count(track: Column) -> Column:
@@ -22,13 +22,12 @@ def point_count(track: Column) -> Column:
     return F.coalesce(F.array_size(track), F.lit(0))
 
 
-def _leg_km(p: Column, q: Column, radius_km: float) -> Column:
-    both_present = (
-        is_present(p["latitude"]) & is_present(p["longitude"]) & is_present(q["latitude"]) & is_present(q["longitude"])
-    )
-    return F.when(
-        both_present, haversine_km(p["latitude"], p["longitude"], q["latitude"], q["longitude"], radius_km)
-    ).otherwise(F.lit(0.0))
+def _add_leg(total: Column, a: Column, radius_km: float) -> Column:
+    # A null coordinate makes the leg's term null and a NaN one makes it NaN;
+    # either way the leg adds 0, so one test per leg covers all four coordinates.
+    # NaN must become null before the cap, because Spark orders NaN above 1.
+    distance = arc_km(F.nanvl(a, F.lit(None).cast("double")), radius_km)
+    return total + F.coalesce(F.nanvl(distance, F.lit(0.0)), F.lit(0.0))
 
 
 def flown_km(track: Column, radius_km: float = config.EARTH_RADIUS_KM) -> Column:
@@ -36,15 +35,18 @@ def flown_km(track: Column, radius_km: float = config.EARTH_RADIUS_KM) -> Column
 
     A leg with a missing coordinate at either end adds 0 and no leg bridges a
     gap. Null below two points. The two shifted views of the track are zipped
-    pairwise, which keeps the fold linear in the number of points.
+    pairwise into one haversine term per leg, which the fold then turns into a
+    distance: Spark evaluates lambda bodies without sharing subexpressions, so
+    the term is computed once and only referenced, as a lambda variable, where
+    the cap and the missing-value test read it again.
     """
     n = point_count(track)
-    legs = F.zip_with(
+    terms = F.zip_with(
         F.slice(track, 1, F.greatest(n - 1, F.lit(0))),
         F.slice(track, 2, F.greatest(n - 1, F.lit(0))),
-        lambda p, q: _leg_km(p, q, radius_km),
+        lambda p, q: haversine_term(p["latitude"], p["longitude"], q["latitude"], q["longitude"]),
     )
-    return F.when(n >= 2, F.aggregate(legs, F.lit(0.0), lambda acc, leg: acc + leg))
+    return F.when(n >= 2, F.aggregate(terms, F.lit(0.0), lambda acc, a: _add_leg(acc, a, radius_km)))
 
 
 def first_point(track: Column) -> Column:
@@ -71,7 +73,8 @@ def direct_km(track: Column, radius_km: float = config.EARTH_RADIUS_KM) -> Colum
 
 def valid_altitudes(track: Column) -> Column:
     """Altitudes of the track that are neither null nor NaN, in order."""
-    return F.filter(F.transform(track, lambda p: p["altitude"]), is_present)
+    no_nan = F.transform(track, lambda p: F.nanvl(p["altitude"], F.lit(None).cast("double")))
+    return F.filter(no_nan, lambda a: a.isNotNull())
 
 
 def max_altitude(altitudes: Column) -> Column:
