@@ -34,15 +34,16 @@ def flown_km(track: Column, radius_km: float = config.EARTH_RADIUS_KM) -> Column
     """Sum of haversine legs between consecutive points.
 
     A leg with a missing coordinate at either end adds 0 and no leg bridges a
-    gap. Null below two points. The two shifted views of the track are zipped
-    pairwise into one haversine term per leg, which the fold then turns into a
-    distance: Spark evaluates lambda bodies without sharing subexpressions, so
-    the term is computed once and only referenced, as a lambda variable, where
-    the cap and the missing-value test read it again.
+    gap. Null below two points. The track is zipped with its own tail into one
+    haversine term per leg (the shorter tail pads the last pair with a null,
+    which adds 0), and the fold turns terms into distances: Spark evaluates
+    lambda bodies without sharing subexpressions, so the term is computed once
+    and only referenced, as a lambda variable, where the cap and the
+    missing-value test read it again.
     """
     n = point_count(track)
     terms = F.zip_with(
-        F.slice(track, 1, F.greatest(n - 1, F.lit(0))),
+        track,
         F.slice(track, 2, F.greatest(n - 1, F.lit(0))),
         lambda p, q: haversine_term(p["latitude"], p["longitude"], q["latitude"], q["longitude"]),
     )
