@@ -151,10 +151,30 @@ def _null_rows(table: DataFrame, columns: list[str]) -> DataFrame:
     return table.agg(F.count_if(any_null).alias("violations"))
 
 
-def _dangling(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
-    refs = fact.select(F.col(fk).alias("_fk")).filter(F.col("_fk").isNotNull())
-    keys = dim.select(F.col(pk).alias("_fk"))
-    return refs.join(keys, "_fk", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+def _fact_row_checks(fact: DataFrame, dim_date_df: DataFrame, dim_airport_df: DataFrame) -> DataFrame:
+    """Not-null and the three foreign-key rules in one pass over the fact.
+
+    Each foreign key is left-joined to the distinct keys of its dimension
+    (one row per date or airport, so AQE broadcasts them when small); a
+    non-null key without a match is dangling.
+    """
+    dates = dim_date_df.select(F.col("date_id").alias("_date")).distinct().withColumn("_date_ok", F.lit(True))
+    airports = dim_airport_df.select(F.col("airport_id").alias("_airport")).distinct()
+    origins = airports.select(F.col("_airport").alias("_origin"), F.lit(True).alias("_origin_ok"))
+    destinations = airports.select(F.col("_airport").alias("_destination"), F.lit(True).alias("_destination_ok"))
+    checked = (
+        fact.select("icao24", "departure_ts", "arrival_ts", "duration_min", "date_id", "origin_id", "destination_id")
+        .join(dates, F.col("date_id") == F.col("_date"), "left")
+        .join(origins, F.col("origin_id") == F.col("_origin"), "left")
+        .join(destinations, F.col("destination_id") == F.col("_destination"), "left")
+    )
+    missing = F.col("icao24").isNull() | F.col("departure_ts").isNull() | F.col("arrival_ts").isNull() | F.col("duration_min").isNull()
+    return checked.agg(
+        F.count_if(missing).alias("fact_not_null"),
+        F.count_if(F.col("date_id").isNotNull() & F.col("_date_ok").isNull()).alias("fact_date_fk"),
+        F.count_if(F.col("origin_id").isNotNull() & F.col("_origin_ok").isNull()).alias("fact_origin_fk"),
+        F.count_if(F.col("destination_id").isNotNull() & F.col("_destination_ok").isNull()).alias("fact_destination_fk"),
+    )
 
 
 def integrity(dim_date_df: DataFrame, dim_airport_df: DataFrame, fact: DataFrame) -> DataFrame:
@@ -166,16 +186,14 @@ def integrity(dim_date_df: DataFrame, dim_airport_df: DataFrame, fact: DataFrame
         ("dim_airport_pk", _shared_or_null(dim_airport_df, "airport_id")),
         ("dim_airport_unique_code", _shared_or_null(dim_airport_df, "airport_code")),
         ("fact_pk", _shared_or_null(fact, "flight_id")),
-        ("fact_not_null", _null_rows(fact, ["icao24", "departure_ts", "arrival_ts", "duration_min"])),
-        ("fact_date_fk", _dangling(fact, "date_id", dim_date_df, "date_id")),
-        ("fact_origin_fk", _dangling(fact, "origin_id", dim_airport_df, "airport_id")),
-        ("fact_destination_fk", _dangling(fact, "destination_id", dim_airport_df, "airport_id")),
     ]
     out = None
     for rule, frame in checks:
         row = frame.select(F.lit(rule).alias("rule"), F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
         out = row if out is None else out.unionByName(row)
-    return out
+    fact_rules = ["fact_not_null", "fact_date_fk", "fact_origin_fk", "fact_destination_fk"]
+    per_row = _fact_row_checks(fact, dim_date_df, dim_airport_df).unpivot([], fact_rules, "rule", "violations")
+    return out.unionByName(per_row.select("rule", F.col("violations").cast("bigint").alias("violations")))
 
 
 def totals(fact: DataFrame, airports: DataFrame, dates: DataFrame) -> DataFrame:
