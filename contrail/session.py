@@ -15,6 +15,8 @@ JOB_SETTINGS = {
     # Runtime broadcast of a join side that AQE measured below this size;
     # larger sides keep the shuffle join.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # Post-shuffle partitions are coalesced or split towards this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
