@@ -32,11 +32,14 @@ class Inputs:
     weekday_names: DataFrame
 
 
-def inputs(spark: SparkSession, folder: str, track_fields: tuple[str, ...] | None = None) -> Inputs:
-    """The input tables; ``track_fields`` limits the point fields read from tracks."""
+def inputs(
+    spark: SparkSession, folder: str, track_fields: tuple[str, ...] | None = None, presence_only: bool = False
+) -> Inputs:
+    """The input tables; ``track_fields`` limits the point fields read from
+    tracks, ``presence_only`` reads nested columns through one leaf each."""
     base = folder.rstrip("/")
     return Inputs(
-        exports=ex.read_export_table(spark, f"{base}/flight_exports.parquet", track_fields),
+        exports=ex.read_export_table(spark, f"{base}/flight_exports.parquet", track_fields, presence_only),
         listing=spark.read.parquet(f"{base}/export_files.parquet"),
         weekday_names=spark.read.parquet(f"{base}/weekday_names.parquet"),
     )
@@ -54,6 +57,12 @@ def raw_all(spark: SparkSession, folder: str) -> DataFrame:
     return ex.scan_export_table(t.exports, t.listing, all_columns=True)
 
 
+def raw_presence(spark: SparkSession, folder: str, all_columns: bool = False) -> DataFrame:
+    """Selected export rows whose nested columns keep only nullness and lengths."""
+    t = inputs(spark, folder, presence_only=True)
+    return ex.scan_export_table(t.exports, t.listing, all_columns=all_columns)
+
+
 def flights(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched clean flights, the staging rows; tracks are read with the metric fields only."""
     t = inputs(spark, folder, ex.METRIC_POINT_FIELDS)
@@ -350,7 +359,7 @@ def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.nulls(raw_all(spark, folder))
+    return profile.nulls(raw_presence(spark, folder, all_columns=True))
 
 
 def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,15 +371,15 @@ def approx_profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_track_lengths(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.track_lengths(raw(spark, folder))
+    return profile.track_lengths(raw_presence(spark, folder))
 
 
 def approx_track_length_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.approx_track_lengths(raw(spark, folder))
+    return profile.approx_track_lengths(raw_presence(spark, folder))
 
 
 def profile_track_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.track_histogram(raw(spark, folder))
+    return profile.track_histogram(raw_presence(spark, folder))
 
 
 def profile_sample_trajectory(spark: SparkSession, folder: str) -> DataFrame:

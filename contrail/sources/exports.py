@@ -52,9 +52,34 @@ def pruned_schema(found: T.StructType, track_fields: tuple[str, ...]) -> T.Struc
     return T.StructType(fields)
 
 
-def read_export_table(spark: SparkSession, path: str, track_fields: tuple[str, ...] | None = None) -> DataFrame:
-    """Read a consolidated export table, optionally keeping only some point fields."""
+def _first_leaf(data_type: T.DataType) -> T.DataType:
+    """The same shape with every struct cut to its first field, recursively."""
+    if isinstance(data_type, T.StructType):
+        first = data_type.fields[0]
+        return T.StructType([T.StructField(first.name, _first_leaf(first.dataType), first.nullable)])
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_first_leaf(data_type.elementType), data_type.containsNull)
+    return data_type
+
+
+def presence_schema(found: T.StructType) -> T.StructType:
+    """``found`` with nested columns read through one leaf each.
+
+    Whether a column, a list or a list element is null, and how long a list
+    is, are kept by any single leaf, so null counts and track lengths read a
+    fraction of the nested bytes.
+    """
+    return T.StructType([T.StructField(f.name, _first_leaf(f.dataType), f.nullable) for f in found.fields])
+
+
+def read_export_table(
+    spark: SparkSession, path: str, track_fields: tuple[str, ...] | None = None, presence_only: bool = False
+) -> DataFrame:
+    """Read a consolidated export table, optionally keeping only some point
+    fields, or only one leaf of every nested column (``presence_only``)."""
     table = spark.read.parquet(path)
+    if presence_only:
+        return spark.read.schema(presence_schema(table.schema)).parquet(path)
     if track_fields is None:
         return table
     return spark.read.schema(pruned_schema(table.schema, track_fields)).parquet(path)
