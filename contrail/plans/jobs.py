@@ -383,7 +383,8 @@ def profile_track_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_sample_trajectory(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.sample_trajectory(raw(spark, folder))
+    t = inputs(spark, folder, ("latitude", "longitude"))
+    return profile.sample_trajectory(ex.scan_export_table(t.exports, t.listing))
 
 
 def profile_confidence(spark: SparkSession, folder: str) -> DataFrame:
