@@ -17,6 +17,7 @@ build replaces the live tables, dimensions before the fact.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ from contrail.sources import exports as ex
 
 STAR_TABLES = ("dim_date", "dim_airport", "fact_flight")
 
+log = logging.getLogger("contrail.pipeline")
+
 
 class IntegrityError(RuntimeError):
     """A freshly built star schema broke a key or reference rule."""
@@ -166,6 +169,8 @@ def run_flight_etl(
         ("dim_airport", per_table["dim_airport"]),
         ("fact_flight", per_table["fact_flight"]),
     ]
+    for stage, rows in stages:
+        log.info("flight etl %s: %d rows", stage, rows)
     return spark.createDataFrame(stages, "stage string, rows bigint")
 
 
