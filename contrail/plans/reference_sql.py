@@ -98,7 +98,8 @@ def _with(body: str, extra: str = "") -> str:
 SCAN_RAW_FLIGHTS_SQL = _with(f"SELECT {REQUIRED} FROM raw")
 SCAN_FILE_LINEAGE_SQL = _with(f"SELECT source_file, row_index, {KEY} FROM raw")
 SCAN_FULL_EXPORT_SQL = _with(
-    "SELECT * EXCLUDE (export_file, export_row, source_file, row_index), source_file FROM raw"
+    f"SELECT {REQUIRED.replace(', source_file', '')}, airportOfDeparture, airportOfDestination, "
+    "takeoffLandingInfo, serials, otherDepartureAirportCandidates, otherArrivalAirportCandidates, source_file FROM raw"
 )
 SCAN_FILE_SELECTION_SQL = """
 SELECT f.path, f.file_name, f.size_bytes, f.modified_at,

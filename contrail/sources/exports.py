@@ -235,8 +235,11 @@ def file_lineage(raw: DataFrame) -> DataFrame:
 
 
 def full_export(raw_all: DataFrame) -> DataFrame:
-    """The export with every column, as profiling reads it; ``row_index`` is dropped."""
-    return raw_all.drop(schema.ROW_INDEX)
+    """The export with every column, as profiling reads it: the required
+    columns, the profile-only ones, any others, then ``source_file``."""
+    known = [c for c in schema.EXPORT_COLUMNS if c in raw_all.columns]
+    others = [c for c in raw_all.columns if c not in known and c not in (schema.SOURCE_FILE, schema.ROW_INDEX)]
+    return raw_all.select(*known, *others, schema.SOURCE_FILE)
 
 
 def required_view(raw: DataFrame) -> DataFrame:
