@@ -179,16 +179,19 @@ def hourly_arrivals(flights: DataFrame) -> DataFrame:
 
 
 def capacity_from_demand(
-    demand: DataFrame, quantile: float = config.CAPACITY_QUANTILE, min_slots: int = config.CAPACITY_MIN_SLOTS
+    demand: DataFrame,
+    quantile: float = config.CAPACITY_QUANTILE,
+    min_slots: int = config.CAPACITY_MIN_SLOTS,
+    count_col: str = "demand",
 ) -> DataFrame:
-    """Interpolated quantile of slot demand per airport with at least ``min_slots`` slots.
+    """Interpolated quantile of per-slot counts per airport with at least ``min_slots`` slots.
 
-    The exact percentile buffers one count per distinct demand value, so it
+    The exact percentile buffers one count per distinct value, so it
     aggregates map-side and stays small however many slots an airport has.
     """
     return (
         demand.groupBy("airport")
-        .agg(F.count(F.lit(1)).alias("_slots"), interpolated_quantile(F.col("demand"), quantile, integral=True).alias("capacity"))
+        .agg(F.count(F.lit(1)).alias("_slots"), interpolated_quantile(F.col(count_col), quantile, integral=True).alias("capacity"))
         .filter(F.col("_slots") >= min_slots)
         .select("airport", "capacity")
     )
@@ -235,6 +238,35 @@ def saturation_all(
     )
 
 
+def arrival_saturation_top(
+    flights: DataFrame,
+    k: int = config.TOP_SATURATED_SLOTS,
+    quantile: float = config.CAPACITY_QUANTILE,
+    min_slots: int = config.CAPACITY_MIN_SLOTS,
+) -> DataFrame:
+    """Arrival slots closest to or above the airport's arrival capacity, top k.
+
+    The landing-side counterpart of :func:`saturation_top`: arrivals per known
+    destination and UTC hour slot of arrival, against the interpolated
+    quantile of that airport's non-empty arrival slots.
+    """
+    arrivals = hourly_arrivals(flights)
+    capacity = capacity_from_demand(arrivals, quantile, min_slots, count_col="arrivals")
+    return (
+        arrivals.join(capacity, "airport", "inner")
+        .select(
+            "airport",
+            "slot",
+            F.col("arrivals").cast("bigint").alias("arrivals"),
+            "capacity",
+            round_half_up(F.col("arrivals") / F.col("capacity"), 2).alias("saturation_index"),
+            (F.col("arrivals") > F.col("capacity")).alias("is_saturated"),
+        )
+        .orderBy(F.col("saturation_index").desc(), F.col("airport").asc(), F.col("slot").asc())
+        .limit(k)
+    )
+
+
 def saturation_top(flights: DataFrame, k: int = config.TOP_SATURATED_SLOTS, **params) -> DataFrame:
     return (
         saturation_all(flights, **params)

@@ -303,6 +303,10 @@ def airport_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.hourly_arrivals(flights(spark, folder))
 
 
+def arrival_capacity_saturation(spark: SparkSession, folder: str) -> DataFrame:
+    return kpi.arrival_saturation_top(flights(spark, folder))
+
+
 def capacity_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.capacity_estimate(flights(spark, folder))
 

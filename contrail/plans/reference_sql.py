@@ -319,6 +319,18 @@ AIRPORT_HOURLY_ARRIVALS_SQL = _with("""
 SELECT destination AS airport, date_trunc('hour', arrival_ts) AS slot, count(*) AS arrivals
 FROM flights WHERE destination <> 'UNKNOWN' GROUP BY 1, 2
 """)
+ARRIVAL_CAPACITY_SATURATION_SQL = _with("""
+SELECT a.airport, a.slot, a.arrivals, c.capacity,
+       floor(a.arrivals / c.capacity * 100 + 0.5) / 100 AS saturation_index,
+       a.arrivals > c.capacity AS is_saturated
+FROM arr a JOIN (SELECT airport, round(quantile_cont(arrivals, 0.9), 6) AS capacity
+                 FROM arr GROUP BY airport HAVING count(*) >= 10) c ON c.airport = a.airport
+ORDER BY saturation_index DESC, a.airport, a.slot LIMIT 50
+""", """,
+arr AS (
+    SELECT destination AS airport, date_trunc('hour', arrival_ts) AS slot, count(*) AS arrivals
+    FROM flights WHERE destination <> 'UNKNOWN' GROUP BY 1, 2
+)""")
 ROUTE_DELAY_SUMMARY_SQL = _with("""
 SELECT b.origin, b.destination, b.flights, b.mean_min, b.stddev_min,
        count(*) FILTER (WHERE d.delay_class = 'slower') AS slower,
@@ -481,6 +493,7 @@ ORACLE_SQL = {
     "route_delay_summary": ROUTE_DELAY_SUMMARY_SQL,
     "route_delay_by_day": ROUTE_DELAY_BY_DAY_SQL,
     "airport_hourly_arrivals": AIRPORT_HOURLY_ARRIVALS_SQL,
+    "arrival_capacity_saturation": ARRIVAL_CAPACITY_SATURATION_SQL,
     "profile_shape": PROFILE_SHAPE_SQL,
     "profile_nulls": PROFILE_NULLS_SQL,
     "profile_coverage": PROFILE_COVERAGE_SQL,
