@@ -27,6 +27,7 @@ def tab_tables(staging: DataFrame, weekday_names: DataFrame, language: str = con
         "flights_by_weekday": ("congestion", kpi.flights_by_weekday(staging, weekday_names, language)),
         "saturation_top": ("capacity", kpi.saturation_top(staging)),
         "saturated_only": ("capacity", kpi.saturated_only(staging)),
+        "arrival_saturation_top": ("capacity", kpi.arrival_saturation_top(staging)),
         "delay_class_counts": ("punctuality", kpi.delay_class_counts(staging)),
         "delay_top_deviations": ("punctuality", kpi.top_deviations(staging)),
         "delay_histogram": ("punctuality", kpi.delay_histogram(staging)),
