@@ -14,13 +14,16 @@ def components(edges: DataFrame) -> DataFrame:
     `edges` has long columns a and b; repeated edges and loops are allowed,
     rows with a null are ignored. Returns (node, root) for every node that has
     an edge to another one. In each step a node joins the neighbour that comes
-    first in an order drawn anew from a hash, and the merged nodes' edges form
-    the next, much smaller graph, so chains of any length take few steps.
+    first in some order, and the merged nodes' edges form the next, much smaller
+    graph. The first order is that of the nodes, which ends stars around their
+    smallest node at once; later ones are drawn anew from a hash, so chains of
+    any length take few steps.
     """
     edges = kept(edges.filter("a <> b").select("a", "b").distinct())
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        order = F.struct(F.xxhash64("to", F.lit(len(steps))).alias("rank"), F.col("to").alias("node"))
+        rank = F.xxhash64("to", F.lit(len(steps))) if steps else F.col("to")
+        order = F.struct(rank.alias("rank"), F.col("to").alias("node"))
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("to")).union(edges.select("b", "a"))
         loops = both.select("node", F.col("node").alias("to"))
         joined = kept(both.union(loops).groupBy("node").agg(F.min(order)["node"].alias("root")))

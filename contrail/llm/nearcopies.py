@@ -113,16 +113,15 @@ def _set_names(size: int, percent: int):
 def _close_members(percent: int):
     """Rows sorted by key -> links that join the members of each key which the folded sketches cannot tell apart."""
 
-    def links(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
+    def links(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> Iterator[np.ndarray]:
         waiting = np.arange(len(ids))
         while len(waiting):  # grow one class after another, each member compared with those still outside
-            reached, waiting = [waiting[0]], waiting[1:]
+            first, reached, waiting = waiting[0], [waiting[0]], waiting[1:]
             while reached and len(waiting):
                 at = reached.pop()
                 apart = np.bitwise_count(sketches[waiting] ^ sketches[at]).sum(axis=1, dtype=np.int64)
                 near = apart * (100 + percent) <= (100 - percent) * (sizes[waiting] + sizes[at])
-                for other in waiting[near]:
-                    yield ids[at], ids[other]
+                yield np.stack([np.full(near.sum(), ids[first]), ids[waiting[near]]], axis=1)
                 reached.extend(waiting[near])
                 waiting = waiting[~near]
 
@@ -147,7 +146,7 @@ def _close_members(percent: int):
             found = [np.stack([ids[pairs], ids[pairs + 1]], axis=1)]
             for a, b in zip(starts, ends, strict=True):
                 if b - a > 2:
-                    found.append(np.array(list(links(ids[a:b], sizes[a:b], sketches[a:b])), dtype=np.int64).reshape(-1, 2))
+                    found.extend(links(ids[a:b], sizes[a:b], sketches[a:b]))
             both = np.unique(np.concatenate(found), axis=0)
             yield pa.record_batch({"a": pa.array(both[:, 0]), "b": pa.array(both[:, 1])})
 
@@ -177,6 +176,7 @@ def _exact_links(percent: int):
     """All links between the documents of two blocks of one class of candidates, thinned to a forest."""
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
         ids, block = table.column("id").to_numpy(), table.column("block").to_numpy()
         sets = [np.frombuffer(codes, dtype=np.uint64) for codes in table.column("shingles").to_pylist()]
         sizes = np.array([len(codes) for codes in sets])
@@ -192,6 +192,7 @@ def _exact_links(percent: int):
             held = np.zeros((len(ids), 4096), dtype=np.float32)
             held[rows[a:b], columns[a:b] - first] = 1
             common += held @ held.T
+        # rows come by id, so that each class is a star around its smallest
         union = sizes[:, None] + sizes[None, :] - common
         linked = 100 * common.astype(np.int64) >= percent * union.astype(np.int64)
         if block.min() != block.max():
@@ -204,7 +205,7 @@ def _exact_links(percent: int):
                 at = reached.pop()
                 near = np.flatnonzero(linked[at] & outside)
                 outside[near] = False
-                found.extend((ids[at], ids[other]) for other in near)
+                found.extend((ids[start], ids[other]) for other in near)
                 reached.extend(near)
         both = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": both[:, 0], "b": both[:, 1]})
@@ -241,7 +242,7 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     keyed = texts.select("id", F.explode("keys").alias("key"))
     repeated = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     members = keyed.join(repeated, "key").join(texts.select("id", "n_shingles", "sketch"), "id")
-    sorted_members = members.repartition("key").sortWithinPartitions("key").select("key", "id", "n_shingles", "sketch")
+    sorted_members = members.repartition("key").sortWithinPartitions("key", "id").select("key", "id", "n_shingles", "sketch")
     candidates = components(sorted_members.mapInArrow(_close_members(percent), "a long, b long"))
 
     sized = kept(candidates.join(texts.select(F.col("id").alias("node"), "n_shingles"), "node"))
