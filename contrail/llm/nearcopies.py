@@ -236,12 +236,12 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     names = "doc_id long, n_shingles long, whole long, keys array<long>, sketch binary"
     named = kept(documents.select("doc_id", "text").mapInArrow(_set_names(size, percent), names))
     filled = named.filter("n_shingles > 0 and doc_id is not null")
-    same = filled.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys"), F.min_by("sketch", "doc_id").alias("sketch"))
-    texts = kept(same)
+    texts = kept(filled.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("id")))
 
-    keyed = texts.select("id", F.explode("keys").alias("key"))
+    first = named.select(F.col("doc_id").alias("id"), "keys").join(texts.select("id"), "id", "left_semi")
+    keyed = first.select("id", F.explode("keys").alias("key"))
     repeated = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    members = keyed.join(repeated, "key").join(texts.select("id", "n_shingles", "sketch"), "id")
+    members = keyed.join(repeated, "key").join(named.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
     sorted_members = members.repartition("key").sortWithinPartitions("key", "id").select("key", "id", "n_shingles", "sketch")
     candidates = components(sorted_members.mapInArrow(_close_members(percent), "a long, b long"))
 
