@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.storage import kept
 
-SAMPLE = 4096  # vectors that the partitions are learned from, at most about
+SAMPLE = 8192  # vectors that the partitions are learned from, at most about
 LINKS = 10  # neighbours of each in the graph
 BLOCK = 8192  # vectors, and queries, that one task compares at once
 
@@ -137,7 +137,7 @@ def _nearest(most: int):
     return run
 
 
-def search(vectors: DataFrame, queries: DataFrame, most: int = 20, parts: int = 32, probes: int = 8, sample: int = SAMPLE) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, most: int = 20, parts: int = 32, probes: int = 24, sample: int = SAMPLE) -> DataFrame:
     """Find for each query the vectors with the largest inner products.
 
     Both tables have a long vec_id and embedding, an array of numbers. A
@@ -148,7 +148,8 @@ def search(vectors: DataFrame, queries: DataFrame, most: int = 20, parts: int =
     is cut into `parts` balanced partitions, and a small classifier learns
     which of them hold a vector's neighbours. Every vector is filed under its
     likeliest partition, and a query is compared with all vectors of its
-    `probes` likeliest ones, in blocks of bounded size.
+    `probes` likeliest ones, in blocks of bounded size. Vectors without clusters
+    spread their neighbours over most partitions; the default suits such.
 
     Returns query_id, rank (from 1), vec_id and score: the `most` nearest found
     or all, if fewer, ties to the smaller vec_id.
