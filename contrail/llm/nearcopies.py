@@ -6,14 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.graph import components
 from contrail.llm.storage import kept
 from contrail.llm.wordcodes import mixed, shingle_sets, words
 
-BAND_STEP = 1.25  # ratio of the largest to the smallest set size of a band
+BAND_STEP = 1.5  # ratio of the largest to the smallest set size of a band
 FOLDED_WORDS = 16  # 64-bit words of the parity sketch that pairs are first compared by
 BLOCK_SHINGLES = 1 << 20  # shingles of one block of documents that are compared exactly
 BLOCK_DOCUMENTS = 1024
@@ -91,19 +91,27 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _set_names(size: int, percent: int):
-    """Per document: number of shingles, a code of the whole set, and keys and folded sketch."""
+    """Per document: number of shingles, a code of the whole set, and folded sketch; keys once for each set in a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        none = np.zeros(0, dtype=np.uint64)
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 sets = [codes for _, codes in _sets(part, size)]
-                whole = [mixed(codes).sum(dtype=np.uint64) if len(codes) else np.uint64(0) for codes in sets]
+                whole = [int(mixed(codes).sum(dtype=np.uint64)) ^ len(codes) for codes in sets]
+                keys = []
+                for codes, code, doc_id in zip(sets, whole, part.column("doc_id"), strict=True):
+                    is_new = len(codes) and doc_id.is_valid and code not in seen
+                    keys.append(part_keys(codes, percent) if is_new else none)
+                    if is_new:
+                        seen.add(code)
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"),
                     "n_shingles": pa.array([len(codes) for codes in sets], pa.int64()),
                     "whole": pa.array(np.array(whole, dtype=np.uint64).view(np.int64)),
-                    "keys": _lists([part_keys(codes, percent) if len(codes) else codes for codes in sets]),
+                    "keys": _lists(keys),
                     "sketch": pa.array([folded(codes).tobytes() for codes in sets], pa.binary()),
                 })
 
@@ -236,12 +244,13 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     names = "doc_id long, n_shingles long, whole long, keys array<long>, sketch binary"
     named = kept(documents.select("doc_id", "text").mapInArrow(_set_names(size, percent), names))
     filled = named.filter("n_shingles > 0 and doc_id is not null")
-    texts = kept(filled.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("id")))
+    same = filled.groupBy("whole").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch"))
+    texts = kept(same)
 
-    first = named.select(F.col("doc_id").alias("id"), "keys").join(texts.select("id"), "id", "left_semi")
-    keyed = first.select("id", F.explode("keys").alias("key"))
-    repeated = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    members = keyed.join(repeated, "key").join(named.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
+    keyed = named.select("whole", F.explode("keys").alias("key"))
+    of_key = Window.partitionBy("key")
+    ends = keyed.select("*", F.min("whole").over(of_key).alias("low"), F.max("whole").over(of_key).alias("high"))
+    members = ends.filter("low <> high").select("key", "whole").distinct().join(texts, "whole")
     sorted_members = members.repartition("key").sortWithinPartitions("key", "id").select("key", "id", "n_shingles", "sketch")
     candidates = components(sorted_members.mapInArrow(_close_members(percent), "a long, b long"))
 
@@ -259,8 +268,8 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     joined = components(links)
     lowest = joined.join(joined.groupBy("root").agg(F.min("node").alias("component_id")), "root")
-    by_text = texts.select("whole", "n_shingles", "id").join(lowest.select(F.col("node").alias("id"), "component_id"), "id", "left")
-    by_text = by_text.select("whole", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-    return named.select("doc_id", "n_shingles", "whole").join(by_text, ["whole", "n_shingles"], "left").select(
+    by_text = texts.select("whole", "id").join(lowest.select(F.col("node").alias("id"), "component_id"), "id", "left")
+    by_text = by_text.select("whole", F.coalesce("component_id", "id").alias("component_id"))
+    return named.select("doc_id", "n_shingles", "whole").join(by_text, "whole", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
