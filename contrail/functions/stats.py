@@ -14,6 +14,13 @@ def round_half_up(value: Column, decimals: int) -> Column:
     return F.floor(value * scale + 0.5) / scale
 
 
+def ratio_half_up(count: Column, capacity: Column) -> Column:
+    """A count over a capacity of at most 6 decimals, rounded half up to 2 in whole numbers."""
+    parts = F.round(capacity * 1_000_000).cast("decimal(20,0)")
+    doubled = count.cast("decimal(18,0)") * F.lit(200_000_000).cast("decimal(9,0)") + parts
+    return F.call_function("div", doubled, parts * F.lit(2).cast("decimal(1,0)")) / 100
+
+
 def mean_minutes_from_seconds(total_seconds: str, count: str, decimals: int = 1) -> Column:
     """Mean of whole-second durations, in minutes, rounded half up exactly.
 
@@ -81,47 +88,22 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int = config.HIS
     )
 
 
-def clamp(value: Column, low: float | Column | None = None, high: float | Column | None = None) -> Column:
-    """Clamp a value into [low, high]; null stays null."""
-    out = value
-    if high is not None:
-        out = F.when(out > high, high).otherwise(out)
-    if low is not None:
-        out = F.when(out < low, low).otherwise(out)
-    return out
-
+def approx_quantiles(value: Column, quantiles: dict[str, float], ranks: int = 1000, accuracy: int = 10000) -> list[Column]:
+    """Interpolated quantiles of an aggregate in bounded memory, alike for groups of every size.
 
-def approx_quantiles(
-    values: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    quantiles: dict[str, float],
-    exact_below: int = 128,
-    accuracy: int = 10000,
-    integral: bool = False,
-) -> DataFrame:
-    """Per-group quantiles in bounded memory, with the group's value count in ``values``.
-
-    Groups with fewer than ``exact_below`` values get the exact interpolated
-    quantile, whose buffer is then small. Larger groups use Spark's
-    ``percentile_approx`` sketch with rank error ``1/accuracy``: there a band of
-    ±0.01 around the quantile spans more than one order statistic, so the
-    sketch's value lies inside it. Group sizes come from a partial count joined
-    back, not from a window, so no group is gathered into one task.
+    One sketch gives the values at evenly spaced ranks. Of these, the two that
+    stand next to rank ``q * (n - 1)`` are interpolated. Up to ``ranks`` values
+    each has a rank of its own; beyond that the error is below one rank step.
     """
-    sizes = values.groupBy(*group_cols).agg(F.count(F.col(value_col)).alias("_n"))
-    if group_cols:
-        sized = values.join(sizes, group_cols, "inner")
-    else:
-        sized = values.crossJoin(F.broadcast(sizes))
-    small = F.when(F.col("_n") < exact_below, F.col(value_col))
-    large = F.when(F.col("_n") >= exact_below, F.col(value_col))
-    aggs = [F.count(F.col(value_col)).alias("values")]
+    grid = F.percentile_approx(value, F.array(*[F.lit(k / ranks) for k in range(ranks + 1)]), F.lit(accuracy))
+    n = F.count(value)
+
+    def at(position: Column) -> Column:
+        return F.get(grid, F.round((position + 0.5) / n * ranks).cast("int")).cast("double")
+
+    out = []
     for name, q in quantiles.items():
-        exact = F.percentile(small, F.lit(q))
-        if integral:
-            exact = F.round(exact, 6)
-        aggs.append(F.coalesce(exact, F.percentile_approx(large, F.lit(q), F.lit(accuracy)).cast("double")).alias(name))
-    if group_cols:
-        return sized.groupBy(*group_cols).agg(*aggs)
-    return sized.agg(*aggs)
+        position = F.lit(q) * (n - 1)
+        low = at(F.floor(position))
+        out.append(F.round(low + (position - F.floor(position)) * (at(F.ceil(position)) - low), 6).alias(name))
+    return out

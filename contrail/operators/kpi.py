@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail import config
-from contrail.functions.stats import approx_quantiles, equal_width_histogram, interpolated_quantile, mean_minutes_from_seconds, round_half_up
+from contrail.functions.stats import approx_quantiles, equal_width_histogram, interpolated_quantile, mean_minutes_from_seconds, ratio_half_up, round_half_up
 from contrail.functions.timefmt import utc_hour_of_day, utc_hour_slot
 from contrail.operators.clean import duration_seconds
 from contrail.operators.warehouse import day_names
@@ -204,21 +204,12 @@ def capacity_estimate(
 
 
 def approx_capacity_estimate(
-    flights: DataFrame,
-    quantile: float = config.CAPACITY_QUANTILE,
-    min_slots: int = config.CAPACITY_MIN_SLOTS,
-    exact_below: int = 128,
-    accuracy: int = 10000,
+    flights: DataFrame, quantile: float = config.CAPACITY_QUANTILE, min_slots: int = config.CAPACITY_MIN_SLOTS
 ) -> DataFrame:
-    """Capacity per airport from a bounded-memory quantile sketch.
-
-    Airports with few slots get the exact value; the rest a sketch estimate
-    within a 1/accuracy rank error.
-    """
-    sketch = approx_quantiles(
-        hourly_demand(flights), ["airport"], "demand", {"capacity": quantile}, exact_below, accuracy, integral=True
-    )
-    return sketch.filter(F.col("values") >= min_slots).select("airport", "capacity")
+    """Capacity per airport from a bounded-memory quantile sketch."""
+    demand = hourly_demand(flights).groupBy("airport")
+    sketch = demand.agg(F.count("demand").alias("slots"), *approx_quantiles(F.col("demand"), {"capacity": quantile}))
+    return sketch.filter(F.col("slots") >= min_slots).select("airport", "capacity")
 
 
 def saturation_all(
@@ -233,7 +224,7 @@ def saturation_all(
         "slot",
         F.col("demand").cast("bigint").alias("demand"),
         "capacity",
-        round_half_up(F.col("demand") / F.col("capacity"), 2).alias("saturation_index"),
+        ratio_half_up(F.col("demand"), F.col("capacity")).alias("saturation_index"),
         (F.col("demand") > F.col("capacity")).alias("is_saturated"),
     )
 
@@ -259,7 +250,7 @@ def arrival_saturation_top(
             "slot",
             F.col("arrivals").cast("bigint").alias("arrivals"),
             "capacity",
-            round_half_up(F.col("arrivals") / F.col("capacity"), 2).alias("saturation_index"),
+            ratio_half_up(F.col("arrivals"), F.col("capacity")).alias("saturation_index"),
             (F.col("arrivals") > F.col("capacity")).alias("is_saturated"),
         )
         .orderBy(F.col("saturation_index").desc(), F.col("airport").asc(), F.col("slot").asc())
@@ -339,6 +330,9 @@ def classified_delays(flights: DataFrame, min_flights: int = config.ROUTE_MIN_FL
     )
 
 
+# Staging columns from which delays are computed.
+DELAY_INPUTS = ["icao24", "firstSeen", "lastSeen", "callsign", "origin", "destination", "departure_ts", "duration_min"]
+
 DELAY_COLUMNS = [
     "origin",
     "destination",

@@ -96,16 +96,14 @@ def track_lengths(raw: DataFrame) -> DataFrame:
 def approx_track_lengths(raw: DataFrame) -> DataFrame:
     """As :func:`track_lengths`, with quartiles from a bounded-memory sketch."""
     L = F.col("L")
-    lengths = _lengths(raw)
-    exact = lengths.agg(
+    return _lengths(raw).agg(
         F.count(F.lit(1)).alias("count"),
         F.avg(L).alias("mean"),
         F.stddev_samp(L).alias("std"),
         F.min(L).cast("double").alias("min"),
+        *approx_quantiles(L, {"p25": 0.25, "p50": 0.5, "p75": 0.75}),
         F.max(L).cast("double").alias("max"),
     )
-    quartiles = approx_quantiles(lengths, [], "L", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, integral=True)
-    return exact.crossJoin(quartiles).select("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def capped_histogram(values: DataFrame, column: str, cap_quantile: float = config.PROFILE_CAP_QUANTILE, bins: int = config.HISTOGRAM_BINS, integral: bool = False) -> DataFrame:

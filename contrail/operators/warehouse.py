@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from contrail import config, schema
 from contrail.functions.ids import with_dense_ids
 
-# Airport dimensions up to this many rows are broadcast to the fact join.
-MAX_BROADCAST_AIRPORTS = 2_000_000
-
 
 def date_key(day: Column) -> Column:
     """Date surrogate key yyyymmdd: unique per date, positive, needs no lookup."""
@@ -90,34 +87,25 @@ def dim_airport(flights: DataFrame, buckets: int | None = None) -> DataFrame:
     )
 
 
-def _airport_lookup(dim: DataFrame, role: str, small: bool) -> DataFrame:
-    lookup = dim.select(F.col("airport_code").alias(role), F.col("airport_id").alias(f"{role}_id"))
-    return F.broadcast(lookup) if small else lookup
+def _airport_lookup(dim: DataFrame, role: str) -> DataFrame:
+    return dim.select(F.col("airport_code").alias(role), F.col("airport_id").alias(f"{role}_id"))
 
 
 def fact_flight(
     flights: DataFrame,
     airports: DataFrame,
-    airport_rows: int | None = None,
     buckets: int | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_AIRPORTS,
     flight_rows: int | None = None,
 ) -> DataFrame:
     """One row per staging flight with its date and airport keys and metrics.
 
-    ``airport_rows`` is the airport dimension's row count when the caller knows
-    it (for example from a written table); it is counted otherwise. The
-    dimension is broadcast only below ``max_broadcast_rows``. ``flight_rows``,
-    when known, sizes the id buckets.
+    ``flight_rows``, when known, sizes the id buckets.
     """
-    if airport_rows is None:
-        airport_rows = airports.count()
-    small = airport_rows <= max_broadcast_rows
     keyed = with_dense_ids(flights, list(schema.FLIGHT_KEY), "flight_id", buckets, flight_rows)
     joined = (
         keyed.withColumn("date_id", date_key(F.col("flight_date")))
-        .join(_airport_lookup(airports, "origin", small), "origin", "left")
-        .join(_airport_lookup(airports, "destination", small), "destination", "left")
+        .join(_airport_lookup(airports, "origin"), "origin", "left")
+        .join(_airport_lookup(airports, "destination"), "destination", "left")
     )
     return joined.select(*schema.FACT_FLIGHT_COLUMNS)
 

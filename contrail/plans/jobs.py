@@ -70,13 +70,13 @@ def flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched clean flights written once below the checkpoint folder and read back.
+    """Clean flights with what the delay jobs use, written once below the checkpoint folder and read back.
 
     For jobs that read the flights in two differently pruned branches (a
-    baseline and the flights joined to it): the raw export and its tracks are
-    then scanned once, and both branches read flat Parquet columns.
+    baseline and the flights joined to it): the raw export is then scanned
+    once, and no track is read.
     """
-    return pipeline.sink_staging(flights(spark, folder), scratch_path(spark, "staging"))
+    return pipeline.sink_staging(flights(spark, folder).select(*kpi.DELAY_INPUTS), scratch_path(spark, "staging"))
 
 
 # --- sources ---------------------------------------------------------------

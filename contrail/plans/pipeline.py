@@ -21,7 +21,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import config, schema
@@ -85,10 +85,9 @@ def build_star(
     out["dim_date"] = spark.read.parquet(f"{folder}/dim_date")
     write_table(warehouse.dim_airport(staging), f"{folder}/dim_airport")
     out["dim_airport"] = spark.read.parquet(f"{folder}/dim_airport")
-    airport_rows = out["dim_airport"].count()
     flight_rows = staging.count()  # Parquet footers when staging is a written table
     write_table(
-        warehouse.fact_flight(staging, out["dim_airport"], airport_rows, flight_rows=flight_rows),
+        warehouse.fact_flight(staging, out["dim_airport"], flight_rows=flight_rows),
         f"{folder}/fact_flight",
     )
     out["fact_flight"] = spark.read.parquet(f"{folder}/fact_flight")
@@ -150,14 +149,12 @@ def run_flight_etl(
 
     Input checks run before anything is written: a listing without a selected
     export file or an export without a required column fails the job.
-    The raw row count is observed during the staging write, not by a second scan.
+    Raw rows are counted by a scan of their own that reads hardly any column.
     """
     spark = exports.sparkSession
     raw = ex.scan_export_table(exports, listing)
-    seen = Observation("raw_rows")
-    raw = raw.observe(seen, F.count(F.lit(1)).alias("raw"))
+    raw_rows = raw.count()
     staging = sink_staging(enrich.staging_rows(raw), target.staging)
-    raw_rows = int(seen.get["raw"])
     clean_rows = staging.count()
     star = refresh_warehouse(staging, weekday_names, target, language)
     per_table = {r["table_name"]: int(r["rows"]) for r in star.collect()}  # three rows
@@ -181,13 +178,13 @@ def read_star(spark: SparkSession, target: Warehouse) -> dict[str, DataFrame]:
 def open_warehouse(spark: SparkSession, target: Warehouse, prefix: str = "") -> list[str]:
     """Register staging and the star tables as temporary views for SQL.
 
-    Views over Parquet files are read-only; KPI statements and ad hoc SQL run
-    on them through ``spark.sql``. Fails when the warehouse was never loaded.
+    Each view selects from its files, so that nothing can be inserted through
+    it. Fails when the warehouse was never loaded.
     """
     names = []
     for name in ("staging",) + STAR_TABLES:
         view = f"{prefix}{name}"
-        spark.read.parquet(target.table(name)).createOrReplaceTempView(view)
+        spark.read.parquet(target.table(name)).select("*").createOrReplaceTempView(view)
         names.append(view)
     return names
 

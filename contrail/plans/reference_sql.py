@@ -252,33 +252,6 @@ LEFT JOIN weekday_names w ON w.weekday = c.weekday AND w.language = 'en'
 ORDER BY c.weekday
 """)
 
-DEMAND_CTE = """,
-demand AS (
-    SELECT origin AS airport, date_trunc('hour', departure_ts) AS slot, count(*) AS demand
-    FROM flights WHERE origin <> 'UNKNOWN' GROUP BY 1, 2
-),
-capacity AS (
-    SELECT airport, round(quantile_cont(demand, 0.9), 6) AS capacity
-    FROM demand GROUP BY airport HAVING count(*) >= 10
-),
-saturation AS (
-    SELECT d.airport, d.slot, d.demand, c.capacity,
-           floor(d.demand / c.capacity * 100 + 0.5) / 100 AS saturation_index,
-           d.demand > c.capacity AS is_saturated
-    FROM demand d JOIN capacity c ON c.airport = d.airport
-)"""
-CAPACITY_HOURLY_DEMAND_SQL = _with("SELECT * FROM demand", DEMAND_CTE)
-CAPACITY_ESTIMATE_SQL = _with("SELECT * FROM capacity", DEMAND_CTE)
-CAPACITY_SATURATION_ALL_SQL = _with("SELECT * FROM saturation", DEMAND_CTE)
-CAPACITY_SATURATION_SQL = _with(
-    "SELECT * FROM saturation ORDER BY saturation_index DESC, airport, slot LIMIT 50", DEMAND_CTE
-)
-CAPACITY_SATURATED_ONLY_SQL = _with(
-    "SELECT * FROM (SELECT * FROM saturation ORDER BY saturation_index DESC, airport, slot LIMIT 50) "
-    "WHERE is_saturated",
-    DEMAND_CTE,
-)
-
 DELAY_CTE = """,
 baseline AS (
     SELECT origin, destination, avg(duration_min) AS mean_min, stddev_pop(duration_min) AS stddev_min,
@@ -319,18 +292,6 @@ AIRPORT_HOURLY_ARRIVALS_SQL = _with("""
 SELECT destination AS airport, date_trunc('hour', arrival_ts) AS slot, count(*) AS arrivals
 FROM flights WHERE destination <> 'UNKNOWN' GROUP BY 1, 2
 """)
-ARRIVAL_CAPACITY_SATURATION_SQL = _with("""
-SELECT a.airport, a.slot, a.arrivals, c.capacity,
-       floor(a.arrivals / c.capacity * 100 + 0.5) / 100 AS saturation_index,
-       a.arrivals > c.capacity AS is_saturated
-FROM arr a JOIN (SELECT airport, round(quantile_cont(arrivals, 0.9), 6) AS capacity
-                 FROM arr GROUP BY airport HAVING count(*) >= 10) c ON c.airport = a.airport
-ORDER BY saturation_index DESC, a.airport, a.slot LIMIT 50
-""", """,
-arr AS (
-    SELECT destination AS airport, date_trunc('hour', arrival_ts) AS slot, count(*) AS arrivals
-    FROM flights WHERE destination <> 'UNKNOWN' GROUP BY 1, 2
-)""")
 ROUTE_DELAY_SUMMARY_SQL = _with("""
 SELECT b.origin, b.destination, b.flights, b.mean_min, b.stddev_min,
        count(*) FILTER (WHERE d.delay_class = 'slower') AS slower,
@@ -480,11 +441,6 @@ ORACLE_SQL = {
     "congestion_airport_peaks": CONGESTION_AIRPORT_PEAKS_SQL,
     "congestion_airport_hours": CONGESTION_AIRPORT_HOURS_SQL,
     "congestion_by_weekday": CONGESTION_BY_WEEKDAY_SQL,
-    "capacity_hourly_demand": CAPACITY_HOURLY_DEMAND_SQL,
-    "capacity_estimate": CAPACITY_ESTIMATE_SQL,
-    "capacity_saturation": CAPACITY_SATURATION_SQL,
-    "capacity_saturated_only": CAPACITY_SATURATED_ONLY_SQL,
-    "capacity_saturation_all": CAPACITY_SATURATION_ALL_SQL,
     "route_baseline": ROUTE_BASELINE_SQL,
     "relative_delay": RELATIVE_DELAY_SQL,
     "delay_class_counts": DELAY_CLASS_COUNTS_SQL,
@@ -493,7 +449,6 @@ ORACLE_SQL = {
     "route_delay_summary": ROUTE_DELAY_SUMMARY_SQL,
     "route_delay_by_day": ROUTE_DELAY_BY_DAY_SQL,
     "airport_hourly_arrivals": AIRPORT_HOURLY_ARRIVALS_SQL,
-    "arrival_capacity_saturation": ARRIVAL_CAPACITY_SATURATION_SQL,
     "profile_shape": PROFILE_SHAPE_SQL,
     "profile_nulls": PROFILE_NULLS_SQL,
     "profile_coverage": PROFILE_COVERAGE_SQL,
@@ -503,7 +458,6 @@ ORACLE_SQL = {
     "profile_confidence": PROFILE_CONFIDENCE_SQL,
     "profile_duration_histogram": PROFILE_DURATION_HISTOGRAM_SQL,
     "stream_clean_flights": ENRICH_FLIGHTS_SQL,
-    "stream_hourly_demand": CAPACITY_HOURLY_DEMAND_SQL,
     "stream_congestion_by_hour": CONGESTION_BY_HOUR_SQL,
     "stream_airport_movements": STREAM_AIRPORT_MOVEMENTS_SQL,
     "stream_clean_audit": CLEAN_AUDIT_SQL,

@@ -1,7 +1,7 @@
 """Stored KPI statements over a loaded warehouse, and ad hoc SQL.
 
-The warehouse's tables are registered as temporary views over their Parquet
-files (read-only); statements run through ``spark.sql`` and come back as lazy
+The warehouse's tables are registered as temporary views that only read their
+Parquet files; statements run through ``spark.sql`` and come back as lazy
 DataFrames. Statements name the views ``fact_flight``, ``dim_airport``,
 ``dim_date`` and ``staging``.
 """
@@ -34,29 +34,56 @@ ORDER BY operations DESC, airport
 LIMIT 25
 """
 
-# Flights per departure weekday, over the date dimension.
+# Most flown known routes.
+TOP_ROUTES_STATEMENT = """
+SELECT origin, destination, count(*) AS flights
+FROM staging
+WHERE 'UNKNOWN' NOT IN (origin, destination)
+GROUP BY ALL
+ORDER BY flights DESC, origin, destination
+LIMIT 25
+"""
+
+# Departures per hour of the day.
+DEPARTURES_BY_HOUR_STATEMENT = """
+SELECT hour(departure_ts) AS hour, count(*) AS departures FROM fact_flight GROUP BY ALL ORDER BY hour
+"""
+
+# Flights per departure weekday: the fact is counted by date before the dimension is joined.
 FLIGHTS_BY_WEEKDAY_STATEMENT = """
-SELECT d.day_name, d.weekday, d.is_weekend, COUNT(*) AS flights
-FROM fact_flight f JOIN dim_date d ON f.date_id = d.date_id
-GROUP BY d.day_name, d.weekday, d.is_weekend
-ORDER BY d.weekday
+WITH per_date AS (SELECT date_id, count(*) AS flights FROM fact_flight GROUP BY date_id)
+SELECT day_name, weekday, is_weekend, sum(flights) AS flights
+FROM per_date JOIN dim_date USING (date_id)
+GROUP BY ALL
+ORDER BY weekday
 """
 
-# Headline counts of the loaded warehouse.
+# Headline counts of the loaded warehouse, one pass over each table.
 TOTALS_STATEMENT = """
-SELECT (SELECT COUNT(*) FROM fact_flight) AS flights,
-       (SELECT COUNT(*) FROM dim_airport) AS airports,
-       (SELECT COUNT(*) FROM dim_date) AS days
+SELECT sum(flights) AS flights, sum(airports) AS airports, sum(days) AS days
+FROM (
+    SELECT count(*) AS flights, 0 AS airports, 0 AS days FROM fact_flight
+    UNION ALL SELECT 0, count(*), 0 FROM dim_airport
+    UNION ALL SELECT 0, 0, count(*) FROM dim_date
+)
 """
 
 STORED_STATEMENTS = {
     "top_airports": TOP_AIRPORTS_STATEMENT,
+    "top_routes": TOP_ROUTES_STATEMENT,
+    "departures_by_hour": DEPARTURES_BY_HOUR_STATEMENT,
     "flights_by_weekday": FLIGHTS_BY_WEEKDAY_STATEMENT,
     "totals": TOTALS_STATEMENT,
 }
 
 
 def run_sql(spark: SparkSession, target: Warehouse, statement: str) -> DataFrame:
-    """Run a stored statement by name, or any other SQL text, on the warehouse."""
+    """Run a stored statement by name, or any other query text, on the warehouse.
+
+    Spark's own parser must take the text as a query; anything that would
+    change data or the catalogue is refused with its ParseException.
+    """
+    text = STORED_STATEMENTS.get(statement, statement)
+    spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
     open_warehouse(spark, target)
-    return spark.sql(STORED_STATEMENTS.get(statement, statement))
+    return spark.sql(text)

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+from fractions import Fraction
+
 import pytest
+from pyspark.sql import functions as F
 
+from contrail.functions.stats import approx_quantiles, ratio_half_up
 from contrail.operators import enrich, kpi, warehouse
+from contrail.plans import jobs
+from tests.conftest import data_dir
 from tests.helpers import BASE_EPOCH, flight, raw_frame
 
 HOUR = 3600
@@ -123,3 +131,50 @@ def test_approx_capacity_sketch_path_stays_in_band(spark):
     assert len(got) == 1 and q(0.89) <= got[0]["capacity"] <= q(0.91)
     exact = kpi.capacity_estimate(st).collect()[0]["capacity"]
     assert exact == pytest.approx(q(0.9))
+
+
+@pytest.mark.parametrize(("count", "capacity", "index"), [(23, 40.0, 0.58), (33, 17.6, 1.88), (1, 3.0, 0.33), (9, 9.1, 0.99)])
+def test_saturation_index_rounds_halves_up(spark, count, capacity, index):
+    row = spark.createDataFrame([(count, capacity)], "n long, capacity double")
+    assert row.select(ratio_half_up(F.col("n"), F.col("capacity"))).first()[0] == index
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_capacity_jobs_equal_a_plain_count(spark, folder):
+    """Slots, capacities and saturation computed row by row from the staged flights."""
+    tables = f"{data_dir()}/{folder}"
+    rows = jobs.flights(spark, tables).select("origin", "destination", "departure_ts", "arrival_ts").collect()
+    for job, end, time in ((jobs.capacity_saturation, "origin", "departure_ts"), (jobs.arrival_capacity_saturation, "destination", "arrival_ts")):
+        slots_ = Counter((r[end], r[time].replace(minute=0, second=0, microsecond=0)) for r in rows if r[end] != "UNKNOWN")
+        by_airport = defaultdict(list)
+        for (airport, _), n in slots_.items():
+            by_airport[airport].append(n)
+        expected = []
+        for (airport, slot), n in slots_.items():
+            counts = sorted(by_airport[airport])
+            if len(counts) >= 10:
+                whole, tenths = divmod(9 * (len(counts) - 1), 10)  # rank of the 90th percentile
+                capacity = Fraction(counts[whole] * (10 - tenths) + counts[min(whole + 1, len(counts) - 1)] * tenths, 10)
+                index = float(Fraction(math.floor(n / capacity * 100 + Fraction(1, 2)), 100))
+                expected.append((airport, slot, n, float(capacity), index, n > capacity))
+        expected.sort(key=lambda r: (-r[4], r[0], r[1]))
+        assert [tuple(r) for r in job(spark, tables).collect()] == expected[:50]
+
+
+@pytest.mark.parametrize("size", [1, 9, 10, 127, 128, 5000])
+def test_approximate_quantiles_stay_in_their_band(spark, size):
+    values = sorted((k * k) % 997 for k in range(size))
+    got = spark.createDataFrame([(v,) for v in values], "v long").agg(*approx_quantiles(F.col("v"), {"q": 0.9})).first().q
+
+    def exact(q):
+        low = int(q * (size - 1))
+        return values[low] + (q * (size - 1) - low) * (values[min(low + 1, size - 1)] - values[low])
+
+    assert exact(0.89) - 1e-6 <= got <= exact(0.91) + 1e-6
+    if size < 1000:
+        assert abs(got - exact(0.9)) < 1e-6
+
+
+def test_delay_jobs_read_no_tracks(spark, capsys):
+    jobs.flights(spark, f"{data_dir()}/sf0.01").select(*kpi.DELAY_INPUTS).explain("formatted")
+    assert "track" not in capsys.readouterr().out

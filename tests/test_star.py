@@ -6,6 +6,7 @@ import math
 import tempfile
 
 import pytest
+from pyspark.errors import ParseException
 
 from contrail.operators import kpi, warehouse
 from contrail.plans import jobs, pipeline
@@ -79,6 +80,19 @@ def test_stored_sql_and_dashboard_agree_with_kpis(spark, built):
     t = jobs.inputs(spark, f"{data_dir()}/odd")
     pipeline.run_flight_etl(t.exports, t.listing, t.weekday_names, target)
     assert run_sql(spark, target, "top_airports").collect() == kpi.top_airports(spark.read.parquet(target.staging)).collect()
+    staged = spark.read.parquet(target.staging)
+    weekdays = [(r.weekday, r.flights) for r in run_sql(spark, target, "flights_by_weekday").collect()]
+    assert weekdays == [(r.weekday, r.flights) for r in kpi.flights_by_weekday(staged, t.weekday_names).collect()]
+    hours = [tuple(r) for r in run_sql(spark, target, "departures_by_hour").collect()]
+    assert hours == [tuple(r) for r in kpi.departures_by_hour(staged).orderBy("hour").collect()]
+    routes = [(r.origin, r.destination, r.flights) for r in run_sql(spark, target, "top_routes").collect()]
+    assert routes == [(r.origin, r.destination, r.flights) for r in kpi.top_routes(staged).collect()]
+    days = spark.read.parquet(target.table("dim_date")).count()
+    assert run_sql(spark, target, "totals").first().days == days
+    for change in ("INSERT INTO dim_date SELECT * FROM dim_date", "DROP VIEW dim_date"):
+        with pytest.raises(ParseException):
+            run_sql(spark, target, change)
+    assert spark.read.parquet(target.table("dim_date")).count() == days
     index = {r["table_name"]: r for r in jobs.dashboard_snapshot(spark, f"{data_dir()}/odd").collect()}
     assert {"top_airports", "saturation_top", "delay_histogram", "totals"} <= set(index)
     snap = spark.read.parquet(index["top_airports"]["path"]).orderBy("operations", "airport").collect()
