@@ -172,8 +172,8 @@ class Scorer:
         """The highest chance of any window of each text; 0 for a text without words."""
         scores = np.zeros(len(bounds) - 1)
         text, first, end = windows(bounds)
-        for a in range(0, len(text), 4096):
-            start, stop = first[a : a + 4096], end[a : a + 4096]
+        for a in range(0, len(text), 1024):
+            start, stop = first[a : a + 1024], end[a : a + 1024]
             low = start[0]
             given = np.broadcast_to(self.bias, (stop.max() - low, len(self.bias))).copy()
             for feature in codes[low : stop.max()].T:
@@ -183,7 +183,7 @@ class Scorer:
             seen = given[places]
             states = [_run(self.weights, way, seen[:, :, part], held)[0] for way, part in (("ahead", slice(0, 3 * HIDDEN)), ("back", slice(3 * HIDDEN, None)))]
             logits = _attended(self.weights, np.concatenate(states, axis=2), held)[2]
-            np.maximum.at(scores, text[a : a + 4096], _sigmoid(np.clip(logits.astype(np.float64), -30, 30)))
+            np.maximum.at(scores, text[a : a + 1024], _sigmoid(np.clip(logits.astype(np.float64), -30, 30)))
         return scores
 
 
