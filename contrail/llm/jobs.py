@@ -10,6 +10,7 @@ from contrail.llm.storage import documents
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
+LABELLED = 20_000  # labelled documents that a classifier learns from, at most about
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -54,9 +55,15 @@ def _fold(parts: int, held: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == held
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """doc_id, text and label of the labelled documents."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col(label).alias("label")), "doc_id")
+def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int = LABELLED) -> DataFrame:
+    """doc_id, text and label of about `most` labelled documents, or all if fewer, chosen by a hash.
+
+    The bound lets the labels be broadcast, so that no text is shuffled.
+    """
+    known = labels.select("doc_id", F.col(label).alias("label")).filter("label is not null")
+    share = min(1.0, most / max(1, known.count()))
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
