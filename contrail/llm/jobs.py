@@ -28,7 +28,7 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines of documents that match a licence notice."""
+    """Passages of documents that match a licence notice or text."""
     return licenses.scan(documents(spark, tables, "doc_id", "text"))
 
 

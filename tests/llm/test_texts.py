@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import textwrap
 
-from contrail.llm import chat, decontaminate, htmltext, licenses
+from contrail.llm import chat, decontaminate, htmltext, license_texts, licenses
 
 # Made-up chat turns, some of which quote control strings of chat templates.
 TURNS = [
@@ -65,6 +66,23 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.line, r.license, round(r.dice, 2)) for r in found) == [(1, 2, "Apache-2.0", 1.0), (5, 1, "Apache-2.0", 0.93)]
 
 
+def test_license_notices_across_and_within_lines(spark):
+    bsd = "/* Use of this source code is governed by a BSD-style\n * license that can be found in the LICENSE file. */"
+    docs = [
+        (1, f"Copyright The Authors.\n{bsd}\nint main;"),
+        (2, "My parser, a small tool for CSV files, is released under the MIT License."),
+        (3, "Title\n\n" + "\n".join(textwrap.wrap(license_texts.MIT, 60))),
+        (4, "Code is released under the MIT License, and all of the pictures are licensed under CC BY 4.0 as far as we know."),
+        (5, "This work is licensed under the GNU General Public License,\nversion 3."),
+        (6, "A licence to sail is released by the harbour under the usual terms."),
+    ]
+    found = licenses.scan(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.license, round(r.dice, 2)) for r in found) == [
+        (1, 2, "BSD-3-Clause", 1.0), (2, 1, "MIT", 1.0), (3, 3, "MIT", 1.0), (4, 1, "CC-BY-4.0", 1.0), (4, 1, "MIT", 1.0),
+        (5, 1, "GPL-3.0-only", 1.0),
+    ]
+
+
 def test_page_layout():
     page = """<title>no</title><style>p{}</style><h1>Head</h1><p>One <b>two<p>three&amp;<br>four
     <ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>x<td>long<tr><th>wide cell<th>y</table>
