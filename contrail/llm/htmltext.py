@@ -54,17 +54,24 @@ class Open:
         self.span = 1
 
 
-def laid_out(parts: list) -> list[str]:
-    """Lines of text: white space collapsed, gaps merged, finished lines kept."""
+def own_lines(text: str) -> list[str]:
+    """Lines of preformatted text between two blocks, whose line ends next to the blocks make no lines of their own."""
+    lines = (text if text.strip() else "\n" * text.count("\n")).split("\n")
+    return lines[not lines[0] : len(lines) - (not lines[-1])]
+
+
+def laid_out(parts: list, pre: bool = False) -> list[str]:
+    """Lines of text: white space collapsed unless `pre`, gaps merged, finished lines kept."""
     lines, words, gap = [], [], 0
 
     def end_line() -> None:
         nonlocal gap
-        line = SPACE.sub(" ", "".join(words)).strip(" ")
+        text = "".join(words)
         words.clear()
-        if line:
+        ended = own_lines(text) if pre else [line] if (line := SPACE.sub(" ", text).strip(" ")) else []
+        if ended:
             lines.extend([""] * (gap - 1 if lines else 0))
-            lines.append(line)
+            lines.extend(ended)
             gap = 0
 
     for part in parts:
@@ -79,7 +86,9 @@ def laid_out(parts: list) -> list[str]:
                 lines.extend(part)
                 gap = 1
     end_line()
-    return lines
+    while pre and lines and not lines[-1]:
+        lines.pop()
+    return lines[next((k for k, line in enumerate(lines) if line), 0) :] if pre else lines
 
 
 def aligned(rows: list[list[str]]) -> list[str]:
@@ -114,13 +123,13 @@ class Page:
         if node.hidden:
             return
         if node.tag == "li":
-            lines = laid_out(node.parts)
+            lines = laid_out(node.parts, node.pre)
             mark = "- " if node.number is None else f"{node.number}. "
             if lines:
                 parent.parts += [1, [mark + lines[0], *(" " * len(mark) + line if line else "" for line in lines[1:])], 1]
         elif node.tag in ("td", "th"):
             row = next((x for x in reversed(self.stack) if x.cells is not None or x.tag == "table"), None)
-            text = " ".join(line.strip() for line in laid_out(node.parts) if line)
+            text = " ".join(line.rstrip() if node.pre else line.strip() for line in laid_out(node.parts, node.pre) if line)
             if row is None:
                 parent.parts += [1, text, 1]
             else:
@@ -136,7 +145,7 @@ class Page:
             if node.tag == "table":
                 parent.parts += [2, laid_out(node.parts), 1, aligned(node.rows), 2]
         elif node.tag == "pre":
-            parent.parts += [2, "".join(x for x in node.parts if isinstance(x, str)).strip("\n").split("\n"), 2]
+            parent.parts += [2, laid_out(node.parts, pre=True), 2]
         elif node.tag in BLOCK:
             parent.parts.append(2 if node.tag in PARAGRAPH else 1)
 

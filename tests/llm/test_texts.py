@@ -94,6 +94,15 @@ def test_page_layout():
     ]
 
 
+def test_blocks_in_preformatted_text():
+    listing = "<pre>run:\n<ol>\n<li>if a:</li>\n<li>    b  c</li></ol>then\n\n  <b>x</b>\n<table><tr><td>1<td>  y</table></pre>end"
+    assert htmltext.visible_text(listing).split("\n") == [
+        "run:", "", "1. if a:", "2.     b  c", "", "then", "", "  x", "", "1 |   y", "", "end",
+    ]
+    assert htmltext.visible_text("<pre><div>a</div><div> b</div>\n<div>c</div></pre>") == "a\n b\nc"
+    assert htmltext.visible_text("<pre>never closed<p>text<ul><li>one</ul><table><td>two</table>") == "never closed\n\ntext\n\n- one\n\ntwo"
+
+
 def test_odd_pages(spark):
     for odd in ("", "<", "<a", "</p></p>", "<td>x", "<table><td>x", "<p a='", "<b>" * 3000 + "x", "<ul>" * 500 + "<li>x", "<script>"):
         htmltext.visible_text(odd)
