@@ -22,6 +22,7 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title iframe noembed noframes xmp".split())
 HIDDEN = set("head script style template noscript title iframe noembed noframes datalist audio video canvas object select".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 PARAGRAPH = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 BLOCK = PARAGRAPH | set(
     "address article aside body details dialog dd div dt fieldset figcaption footer form header hgroup html legend li main menu nav"
@@ -162,7 +163,21 @@ class Page:
         while depth is not None and len(self.stack) > depth:
             self.close()
 
+    def text(self, text: str) -> None:
+        said = unescape(text)
+        if said.strip(" \t\n\r\f"):
+            self.end_head()
+        if not self.stack[-1].hidden:
+            self.stack[-1].parts.append(said)
+
+    def end_head(self) -> None:
+        """End an open head, whose end tag may be left out, before what cannot stand in it."""
+        if self.stack[-1].tag == "head":
+            self.close()
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in ENDS:
             self.close_through(*ENDS[tag])
         elif tag in CLOSES_PARAGRAPH:
@@ -223,8 +238,8 @@ def visible_text(html: str) -> str:
     while at < len(html):
         found = TOKEN.search(html, at)
         text = html[at : found.start() if found else len(html)]
-        if text and not page.stack[-1].hidden:
-            page.stack[-1].parts.append(unescape(text))
+        if text:
+            page.text(text)
         if not found:
             break
         at, tag = found.end(), (found[2] or "").lower()

@@ -103,6 +103,13 @@ def test_blocks_in_preformatted_text():
     assert htmltext.visible_text("<pre>never closed<p>text<ul><li>one</ul><table><td>two</table>") == "never closed\n\ntext\n\n- one\n\ntwo"
 
 
+def test_head_without_end_tag():
+    head = "<html><head>\n<meta charset=utf-8><title>T</title><style>p{}</style>\n"
+    for body in ("<body><p>Hello", "<p>Hello", "Hello", "<img src=a>Hello", "</head><body>Hello", "<html><body>Hello", "<script>no</script>Hello"):
+        assert htmltext.visible_text(head + body) == "Hello"
+    assert htmltext.visible_text(head) == ""
+
+
 def test_odd_pages(spark):
     for odd in ("", "<", "<a", "</p></p>", "<td>x", "<table><td>x", "<p a='", "<b>" * 3000 + "x", "<ul>" * 500 + "<li>x", "<script>"):
         htmltext.visible_text(odd)
