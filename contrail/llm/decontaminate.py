@@ -95,6 +95,13 @@ class Searcher:
                 yield item, distance, end - closest(wanted[::-1], before[::-1], anchored=True)[1], end
 
 
+def _plain_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Items with their plain text, made as that of documents is, so that equal texts stay equal in every script."""
+    for batch in batches:
+        texts = pa.array([plain(text) for text in batch.column("text").to_pylist()], pa.string())
+        yield pa.record_batch({"item_id": batch.column("item_id"), "text": texts})
+
+
 def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05) -> DataFrame:
     """Benchmark items that documents contain, up to a share of wrong characters.
 
@@ -113,8 +120,8 @@ def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05
     documents; what a task holds does not grow with either table.
     """
     spark = documents.sparkSession
-    as_plain = F.array_join(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0)), " ")
-    listed = kept(items.select("item_id", as_plain.alias("text")).filter(F.length("text") >= LEAST_CHARACTERS))
+    named = items.select("item_id", F.col("text").cast("string"))
+    listed = kept(named.mapInArrow(_plain_items, named.schema).filter(F.length("text") >= LEAST_CHARACTERS))
     texts = kept(listed.select("text").distinct())
     blocks = 1 + int(texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]) // BLOCK_CHARACTERS
 
@@ -143,5 +150,4 @@ def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05
         return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, item string, errors int, start long, end long")
 
     found = reduce(DataFrame.unionAll, [hits(block) for block in range(blocks)])
-    named = listed.select("item_id", F.col("text").alias("item"))
-    return found.join(named, "item").select("doc_id", "item_id", "errors", "start", "end")
+    return found.join(listed.select("item_id", F.col("text").alias("item")), "item").select("doc_id", "item_id", "errors", "start", "end")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
+import unicodedata
 
 from contrail.llm import chat, decontaminate, htmltext, license_texts, licenses
 
@@ -58,6 +59,14 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert docs[0][1][place.start : place.end] == item.rstrip("?")
 
 
+def test_benchmark_items_with_combining_marks(spark):
+    hindi = "भारत की राजधानी का नाम क्या है और वह किस नदी के किनारे बसी हुई है?"
+    accents = unicodedata.normalize("NFD", "Où l'élève a-t-il été emmené après la fête de l'été dernier?")
+    docs = spark.createDataFrame([(1, f"x {hindi} y"), (2, accents), (3, hindi[:30])], "doc_id long, text string")
+    items = spark.createDataFrame([(7, hindi), (8, accents)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.errors) for r in decontaminate.find_items(docs, items).collect()) == [(1, 7, 0), (2, 8, 0)]
+
+
 def test_license_notices(spark):
     notice = licenses.TEMPLATES[0][1]
     docs = [(1, f"text\n  {notice.upper()}\n"), (2, "the licensed guide"), (3, None), (4, ""), (1, f"text\n  {notice.upper()}\n"),
