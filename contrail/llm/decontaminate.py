@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from contrail.llm.storage import kept
 
 BLOCK_CHARACTERS = 4 << 20  # benchmark text searched for in one pass over the documents
-LEAST_CHARACTERS = 24  # shorter items occur by chance
+LEAST_BYTES = 24  # items shorter in UTF-8 occur by chance; a Chinese question may have eight characters
+EDITED_CHARACTERS = 24  # shorter items are only found unchanged
 WORD = re.compile(r"\w+")
+# Letters of scripts that put spaces between words; not Thai, Lao, Burmese, Khmer, Chinese or Japanese.
+SPACED = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def plain(text: str | None) -> str:
@@ -54,6 +57,11 @@ def closest(pattern: str, text: str, anchored: bool = False) -> tuple[int, int]:
     return best
 
 
+def is_apart(text: str, start: int, end: int) -> bool:
+    """Whether a part of a text neither begins nor ends within a word."""
+    return not any(0 < at < len(text) and SPACED.match(text[at - 1]) and SPACED.match(text[at]) for at in (start, end))
+
+
 class Searcher:
     """Finds given items in texts."""
 
@@ -77,7 +85,10 @@ class Searcher:
                 starts[item].add(last + 1 - end)
         for item, places in starts.items():
             wanted, errors = self.items[item]
-            exact = text.find(wanted)
+            if len(wanted) < EDITED_CHARACTERS:
+                exact = next((at for at in sorted(places) if is_apart(text, at, at + len(wanted))), -1)
+            else:
+                exact = text.find(wanted)
             if exact >= 0:
                 yield item, 0, exact, exact + len(wanted)
                 continue
@@ -113,7 +124,8 @@ def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05
 
     Returns doc_id, item_id, errors, and start and end of the nearest occurrence
     in the document's lower-case text. Null and empty texts contain nothing, and
-    items under LEAST_CHARACTERS are left out, as chance would find them.
+    items under LEAST_BYTES are left out, as chance would find them. Items under
+    EDITED_CHARACTERS are found only unchanged and as whole words.
     Repeated documents and items are each reported.
 
     Items are searched for in blocks of bounded size, each in one pass over the
@@ -121,13 +133,14 @@ def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05
     """
     spark = documents.sparkSession
     named = items.select("item_id", F.col("text").cast("string"))
-    listed = kept(named.mapInArrow(_plain_items, named.schema).filter(F.length("text") >= LEAST_CHARACTERS))
+    listed = kept(named.mapInArrow(_plain_items, named.schema).filter(F.octet_length("text") >= LEAST_BYTES))
     texts = kept(listed.select("text").distinct())
     blocks = 1 + int(texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]) // BLOCK_CHARACTERS
 
     def hits(block: int) -> DataFrame:
         inside = F.pmod(F.xxhash64("text"), F.lit(blocks)) == block
-        wanted = [(row.text, int(len(row.text) * error_share)) for row in texts.filter(inside).collect()]
+        found = [row.text for row in texts.filter(inside).collect()]
+        wanted = [(text, int(len(text) * error_share) if len(text) >= EDITED_CHARACTERS else 0) for text in found]
         shared = spark.sparkContext.broadcast(wanted)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,6 +67,17 @@ def test_benchmark_items_with_combining_marks(spark):
     assert sorted((r.doc_id, r.item_id, r.errors) for r in decontaminate.find_items(docs, items).collect()) == [(1, 7, 0), (2, 8, 0)]
 
 
+def test_short_benchmark_items(spark):
+    chinese, russian = "中国的首都是哪座城市？", "Где он живёт?"
+    docs = [(1, f"问题{chinese}北京"), (2, "中国的首都是哪个城市？"), (3, f"Да. {russian} Там."), (4, "Нигде он живёт"), (5, "Нигде он живёт. Где он живёт?"), (6, "yes")]
+    items = spark.createDataFrame([(7, chinese), (8, russian + " Там"), (9, "yes"), (10, russian)], "item_id long, text string")
+    found = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.errors) for r in found) == [(1, 7, 0), (3, 8, 0)]
+    assert decontaminate.is_apart("где он", 0, 3) and not decontaminate.is_apart("нигде он", 2, 8)
+    searcher = decontaminate.Searcher([("где он живёт", 0)])
+    assert list(searcher.search("нигде он живёт где он живёт")) == [(0, 0, 15, 27)]
+
+
 def test_license_notices(spark):
     notice = licenses.TEMPLATES[0][1]
     docs = [(1, f"text\n  {notice.upper()}\n"), (2, "the licensed guide"), (3, None), (4, ""), (1, f"text\n  {notice.upper()}\n"),
