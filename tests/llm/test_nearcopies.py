@@ -8,6 +8,7 @@ import re
 import pytest
 
 from contrail.llm.nearcopies import near_copies
+from corpus_pipeline import drop_near_copies
 
 
 def shingles(text, size):
@@ -64,3 +65,9 @@ def test_empty_table_and_repeated_rows(spark):
     assert near_copies(spark.createDataFrame([], kind)).count() == 0
     rows = near_copies(spark.createDataFrame([(5, "a b"), (5, "a b"), (None, "a b"), (7, None)], kind)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (5, 5), (5, 5), (7, 7)]
+
+
+def test_one_row_of_each_class_stays(spark):
+    rows = [(5, "a b", "x"), (5, "a b", "x"), (6, "a b", "x"), (7, "c d", "y"), (8, None, "y"), (8, None, "y"), (None, "e", "y"), (None, "e", "y")]
+    left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], rows[3], rows[4], *rows[6:]], key=str)
