@@ -19,6 +19,7 @@ from contrail.operators import clean, enrich, kpi, profile, warehouse
 from contrail.plans import pipeline
 from contrail.plans.dashboard import write_snapshot
 from contrail.plans.incremental import IncrementalLoader
+from contrail.plans.storage import write_table
 from contrail.plans.warehouse_sql import run_sql
 from contrail.functions.timefmt import utc_to_epoch
 from contrail.session import scratch_path
@@ -76,7 +77,9 @@ def staged_flights(spark: SparkSession, folder: str) -> DataFrame:
     baseline and the flights joined to it): the raw export is then scanned
     once, and no track is read.
     """
-    return pipeline.sink_staging(flights(spark, folder).select(*kpi.DELAY_INPUTS), scratch_path(spark, "staging"))
+    path = scratch_path(spark, "delay-inputs")
+    write_table(flights(spark, folder).select(*kpi.DELAY_INPUTS), path)
+    return spark.read.parquet(path)
 
 
 # --- sources ---------------------------------------------------------------

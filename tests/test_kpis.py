@@ -175,6 +175,11 @@ def test_approximate_quantiles_stay_in_their_band(spark, size):
         assert abs(got - exact(0.9)) < 1e-6
 
 
-def test_delay_jobs_read_no_tracks(spark, capsys):
-    jobs.flights(spark, f"{data_dir()}/sf0.01").select(*kpi.DELAY_INPUTS).explain("formatted")
+def test_delay_jobs_read_no_tracks(spark, capsys, monkeypatch):
+    written = []
+    write = jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", lambda frame, path: (written.append(frame), write(frame, path)))
+    jobs.relative_delay(spark, f"{data_dir()}/sf0.01")
+    assert len(written) == 1
+    written[0].explain("formatted")
     assert "track" not in capsys.readouterr().out
