@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import decontaminate, htmltext, licenses, mixing, nearcopies, neighbours, quality, toxicity
+from contrail.llm import clusters, decontaminate, htmltext, infill, licenses, likelihood, mixing, nearcopies, neighbours, quality, toxicity
 from contrail.llm.storage import documents
 
 TOXIC_FROM = 0.7
@@ -80,3 +80,23 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = quality.fit(labelled(docs, table(spark, tables, "labels"), "quality").filter(~held))
     scored = quality.score(docs, model)
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is under a model that has not learned from a seventh of them."""
+    held = _fold(7, 2)
+    learned = documents(spark, tables, "doc_id", "text").withColumn("learn", ~held)
+    scored = likelihood.score(learned)
+    return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def infill_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of all documents arranged for filling in the middle, and of the texts read back from them."""
+    arranged = infill.arrange(documents(spark, tables, "doc_id", "text"))
+    digests = F.sha2("output", 256), F.sha2(infill.restored(F.col("output"), F.col("form")), 256)
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digests[0].alias("output_sha256"), digests[1].alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Clusters of all vectors around forty centroids."""
+    return clusters.cluster(table(spark, tables, "embeddings"))
