@@ -154,33 +154,44 @@ def _estimates(found: Grams, counts: list[np.ndarray], tokens: np.ndarray | int)
     return rates, longest, bits
 
 
-def _joined(row_documents: pa.Scalar, row_counts: pa.Scalar, order: int) -> tuple[Grams, np.ndarray]:
-    found = grams(row_documents.as_py(), order)
-    totals = [from_planes(part["counts"]) for part in row_counts.as_py()]
-    return found, np.concatenate(totals).astype(np.float64)
+def _returned(blocks: pa.Table, counts: pa.Table) -> pa.Table:
+    """A block with the counts of all its n-grams, in the order of their codes."""
+    counts = counts.sort_by("part")
+    totals = np.concatenate([from_planes(data) for data in counts.column("counts").to_pylist()])
+    return pa.table({
+        "documents": blocks.column("documents"),
+        "counts": pa.array([pa.compress(planes(totals), "zstd", asbytes=True)], pa.binary()),
+        "tokens": pa.array([sum(counts.column("tokens").to_pylist())], pa.int64()),
+        "known": pa.array([sum(counts.column("known").to_pylist())], pa.int64()),
+    })
+
+
+def _with_counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[Grams, np.ndarray]]:
+    """The n-grams of each block and the counts of its codes."""
+    for batch in batches:
+        for documents, counts in zip(batch.column("documents"), batch.column("counts"), strict=True):
+            found = grams(documents.as_py(), order)
+            yield found, from_planes(pa.decompress(counts.as_py(), 8 * len(found.codes), "zstd")).astype(np.float64)
 
 
 def _held_out(order: int, tokens: int):
     """How often tokens of learned documents meet which estimates, each document being left out of the counts for its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed, back in zip(batch.column("documents"), batch.column("counts"), strict=True):
-                found, totals = _joined(packed, back, order)
-                without = []
-                for places in found.places:
-                    _, own, times = np.unique(found.owner * len(totals) + places, return_inverse=True, return_counts=True)
-                    without.append(np.maximum(totals[places] - times[own], 0))
-                sizes = np.bincount(found.owner[1:], minlength=found.documents.num_rows)
-                rates, longest, bits = _estimates(found, without, np.maximum(tokens - sizes[found.owner], 0))
-                cell = longest * 128 + bits
-                for rate in rates:
-                    step = np.full(len(rate), NEVER)
-                    np.rint(-STEPS * np.log2(rate, where=rate > 0, out=np.zeros(len(rate))), out=step, where=rate > 0, casting="unsafe")
-                    cell = cell * 256 + np.clip(step, 0, NEVER)
-                learned = found.documents.column("learn").to_numpy()[found.owner[1:]]
-                cells, times = np.unique(cell[learned], return_counts=True)
-                yield pa.record_batch({"cell": pa.array(cells), "times": pa.array(times)})
+        for found, totals in _with_counts(batches, order):
+            without = []
+            for places in found.places:
+                _, own, times = np.unique(found.owner * len(totals) + places, return_inverse=True, return_counts=True)
+                without.append(np.maximum(totals[places] - times[own], 0))
+            sizes = np.bincount(found.owner[1:], minlength=found.documents.num_rows)
+            rates, longest, bits = _estimates(found, without, np.maximum(tokens - sizes[found.owner], 0))
+            cell = longest * 128 + bits
+            for rate in rates:
+                halvings = -np.log2(rate, where=rate > 0, out=np.full(len(rate), -np.inf))
+                cell = cell * 256 + np.minimum(STEPS * halvings, NEVER).round().astype(np.int64)
+            learned = found.documents.column("learn").to_numpy()[found.owner[1:]]
+            cells, times = np.unique(cell[learned], return_counts=True)
+            yield pa.record_batch({"cell": pa.array(cells), "times": pa.array(times)})
 
     return run
 
@@ -212,24 +223,21 @@ def mixture(cells: np.ndarray, times: np.ndarray, order: int, known: int) -> np.
 
 def _scores(order: int, model: Weights):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed, back in zip(batch.column("documents"), batch.column("counts"), strict=True):
-                found, totals = _joined(packed, back, order)
-                counts = [totals[places] for places in found.places]
-                rates, longest, bits = _estimates(found, counts, model.tokens)
-                shares = model.shares[longest, bits]
-                likely = shares[:, 0] / (model.known + 1)
-                for length, rate in enumerate(rates):
-                    likely += shares[:, length + 1] * rate
-                plain = (counts[0][1:] + 1) / (model.tokens + model.known + 1)
-                rows, owner = found.documents.num_rows, found.owner[1:]
-                yield pa.record_batch({
-                    "doc_id": found.documents.column("doc_id").combine_chunks(),
-                    "n_tokens": pa.array(np.bincount(owner, minlength=rows)),
-                    "n_known": pa.array(np.bincount(owner[counts[0][1:] > 0], minlength=rows)),
-                    "base_score": pa.array(np.bincount(owner, np.log10(plain), minlength=rows)),
-                    "score": pa.array(np.bincount(owner, np.log10(likely), minlength=rows)),
-                })
+        for found, totals in _with_counts(batches, order):
+            counts = [totals[places] for places in found.places]
+            rates, longest, bits = _estimates(found, counts, model.tokens)
+            likely = model.shares[longest, bits, 0] / (model.known + 1)
+            for length, rate in enumerate(rates):
+                likely += model.shares[longest, bits, length + 1] * rate
+            plain = (counts[0][1:] + 1) / (model.tokens + model.known + 1)
+            rows, owner = found.documents.num_rows, found.owner[1:]
+            yield pa.record_batch({
+                "doc_id": found.documents.column("doc_id").combine_chunks(),
+                "n_tokens": pa.array(np.bincount(owner, minlength=rows)),
+                "n_known": pa.array(np.bincount(owner[counts[0][1:] > 0], minlength=rows)),
+                "base_score": pa.array(np.bincount(owner, np.log10(plain), minlength=rows)),
+                "score": pa.array(np.bincount(owner, np.log10(likely), minlength=rows)),
+            })
 
     return run
 
@@ -265,10 +273,8 @@ def score(documents: DataFrame, order: int = 2) -> DataFrame:
     blocks = kept(columns.mapInArrow(_blocks, "block long, documents binary"))
     own = blocks.mapInArrow(_own_counts(order, max(1, blocks.count())), "part long, block long, codes binary, counts binary")
     totals = own.groupBy("part").applyInArrow(_all_counts, "block long, part long, counts binary, tokens long, known long")
-    back = totals.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("counts"), F.sum("tokens").alias("tokens"), F.sum("known").alias("known")
-    )
-    ready = kept(blocks.join(back, "block").select("documents", "counts", "tokens", "known"))
+    names = "documents binary, counts binary, tokens long, known long"
+    ready = kept(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_returned, names))
     tokens, known = (n or 0 for n in ready.agg(F.sum("tokens"), F.sum("known")).first())
     cells = ready.select("documents", "counts").mapInArrow(_held_out(order, tokens), "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
     shares = mixture(cells.column("cell").to_numpy(), cells.column("times").to_numpy(), order, known)
