@@ -14,7 +14,7 @@ from contrail.llm.storage import kept
 from contrail.llm.wordcodes import mixed, shingle_sets, words
 
 BAND_STEP = 1.5  # ratio of the largest to the smallest set size of a band
-FOLDED_WORDS = 16  # 64-bit words of the parity sketch that pairs are first compared by
+KEY_MEMBERS = 2048  # texts with a common key that are compared in one task
 BLOCK_SHINGLES = 1 << 20  # shingles of one block of documents that are compared exactly
 BLOCK_DOCUMENTS = 1024
 
@@ -73,9 +73,21 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def folded(shingles: np.ndarray) -> np.ndarray:
-    """The parity of the shingles in each of a fixed number of places."""
-    places = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (FOLDED_WORDS * 64), minlength=FOLDED_WORDS * 64)
-    return np.packbits((places & 1).astype(np.uint8)).view(np.uint64)
+    """The parity of the shingles in each place of a sketch with at least one place for each shingle.
+
+    The number of places is a power of two, so that a wide sketch folds to a
+    narrow one. Two unrelated sets then differ in about half as many places as
+    they have shingles, which is more than similar sets can.
+    """
+    places = 64 << max(0, (len(shingles) - 1).bit_length() - 6)
+    odd = np.bincount((shingles >> np.uint64(24)).astype(np.int64) & (places - 1), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def same_width(sketches: list[np.ndarray]) -> np.ndarray:
+    """Sketches folded to the narrowest of them."""
+    width = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(sketch.reshape(-1, width)) if len(sketch) > width else sketch for sketch in sketches])
 
 
 def _lists(values: list[np.ndarray], kind: type = np.int64) -> pa.Array:
@@ -119,7 +131,7 @@ def _set_names(size: int, percent: int):
 
 
 def _close_members(percent: int):
-    """Rows sorted by key -> links that join the members of each key which the folded sketches cannot tell apart."""
+    """Rows sorted by key and blocks -> links that join the members of each which their sketches cannot tell apart."""
 
     def links(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> Iterator[np.ndarray]:
         waiting = np.arange(len(ids))
@@ -139,22 +151,16 @@ def _close_members(percent: int):
             table = batch if rest is None else (rest if batch is None else pa.concat_tables([rest, batch]))
             if table is None:
                 return
-            keys = table.column("key").to_numpy()
-            cut = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1]))
+            groups = np.stack([table.column(c).to_numpy() for c in ("key", "low", "high")], axis=1)
+            starts = np.r_[0, 1 + np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1))]
+            cut = len(groups) if batch is None else starts[-1]
             rest = table.slice(cut)
-            done = table.slice(0, cut)
-            keys, ids, sizes = (done.column(c).to_numpy() for c in ("key", "id", "n_shingles"))
-            data = b"".join(done.column("sketch").to_pylist())
-            sketches = np.frombuffer(data, dtype=np.uint64).reshape(-1, FOLDED_WORDS)
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-            ends = np.r_[starts[1:], len(keys)] if len(keys) else starts
-            pairs = starts[ends - starts == 2]
-            apart = np.bitwise_count(sketches[pairs] ^ sketches[pairs + 1]).sum(axis=1, dtype=np.int64)
-            pairs = pairs[apart * (100 + percent) <= (100 - percent) * (sizes[pairs] + sizes[pairs + 1])]
-            found = [np.stack([ids[pairs], ids[pairs + 1]], axis=1)]
-            for a, b in zip(starts, ends, strict=True):
-                if b - a > 2:
-                    found.extend(links(ids[a:b], sizes[a:b], sketches[a:b]))
+            ids, sizes = (table.column(c).to_numpy() for c in ("id", "n_shingles"))
+            sketches = [np.frombuffer(data, np.uint64) for data in table.column("sketch").to_pylist()]
+            found = [np.zeros((0, 2), np.int64)]
+            for a, b in zip(starts, np.r_[starts[1:], len(groups)], strict=True):
+                if a < cut and b - a > 1:
+                    found.extend(links(ids[a:b], sizes[a:b], same_width(sketches[a:b])))
             both = np.unique(np.concatenate(found), axis=0)
             yield pa.record_batch({"a": pa.array(both[:, 0]), "b": pa.array(both[:, 1])})
 
@@ -221,6 +227,12 @@ def _exact_links(percent: int):
     return run
 
 
+def _in_block_pairs(rows: DataFrame, name: str) -> DataFrame:
+    """Rows of a group that has `blocks` blocks, each with its own `block` and once for every `other` one."""
+    placed = rows.withColumn("block", F.pmod(F.xxhash64(name), "blocks").cast("int"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+
 def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Classes of documents linked by similar sets of word shingles.
 
@@ -249,10 +261,13 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     keyed = named.select("whole", F.explode("keys").alias("key"))
     of_key = Window.partitionBy("key")
-    ends = keyed.select("*", F.min("whole").over(of_key).alias("low"), F.max("whole").over(of_key).alias("high"))
-    members = ends.filter("low <> high").select("key", "whole").distinct().join(texts, "whole")
-    sorted_members = members.repartition("key").sortWithinPartitions("key", "id").select("key", "id", "n_shingles", "sketch")
-    candidates = components(sorted_members.mapInArrow(_close_members(percent), "a long, b long"))
+    ends = keyed.select("*", F.min("whole").over(of_key).alias("first"), F.max("whole").over(of_key).alias("last"), F.count("*").over(of_key).alias("n"))
+    repeated = ends.filter("first <> last").select("key", "whole", F.ceil(F.col("n") / KEY_MEMBERS).cast("int").alias("blocks")).distinct()
+    pair = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    members = _in_block_pairs(repeated, "whole").select("key", "whole", *pair).join(texts, "whole")
+    sorted_members = members.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id")
+    close = sorted_members.select("key", "low", "high", "id", "n_shingles", "sketch").mapInArrow(_close_members(percent), "a long, b long")
+    candidates = components(close)
 
     sized = kept(candidates.join(texts.select(F.col("id").alias("node"), "n_shingles"), "node"))
     by_bytes, by_count = F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS
@@ -260,11 +275,7 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     wanted = sized.join(blocks, "root").select(F.col("node").alias("id"), "root", "blocks")
     found = documents.select(F.col("doc_id").alias("id"), "text").join(wanted, "id")
     shingled = found.mapInArrow(_shingles_of(size), "id long, root long, blocks int, shingles binary")
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    placed = shingled.select("id", "root", "blocks", "shingles", own.alias("block"))
-    paired = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    pair = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    links = paired.select("root", *pair, "id", "block", "shingles").groupBy("root", "low", "high").applyInArrow(_exact_links(percent), "a long, b long")
+    links = _in_block_pairs(shingled, "id").select("root", *pair, "id", "block", "shingles").groupBy("root", "low", "high").applyInArrow(_exact_links(percent), "a long, b long")
 
     joined = components(links)
     lowest = joined.join(joined.groupBy("root").agg(F.min("node").alias("component_id")), "root")

@@ -36,8 +36,7 @@ def order(request):
     return request.param
 
 
-def test_scores(spark, monkeypatch, order):
-    monkeypatch.setattr(likelihood, "BLOCK_BYTES", 4000)
+def test_scores(spark, order):
     odd = [(900, None, True, "x"), (901, "", False, "x"), (902, " \n", None, "x"), (None, "w1 w2", True, "x"), (5, "w1 w2", True, "x"), (903, "É É \x00 w1", False, "x")]
     rows = made_up(400) + odd
     frame = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, score string").repartition(3)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
+from contrail.llm import nearcopies
 from contrail.llm.nearcopies import near_copies
 from corpus_pipeline import drop_near_copies
 
@@ -48,6 +50,7 @@ def made_up(seed):
             for _ in range(draw.randint(0, 1 + len(base) // 60)):
                 copy[draw.randrange(len(copy))] = draw.choice(words)
             texts.append(" ".join(copy))
+    texts += [" ".join(draw.choices(words, k=1500) + passage + draw.choices(words, k=1500)) for _ in range(50)]
     draw.shuffle(texts)
     return list(enumerate(texts, start=3))
 
@@ -60,6 +63,23 @@ def test_classes_equal_those_of_all_pairs(spark, size, percent):
     assert got == expected(rows, size, percent)
 
 
+def test_classes_are_the_same_when_keys_are_split(spark, monkeypatch):
+    monkeypatch.setattr(nearcopies, "KEY_MEMBERS", 3)
+    monkeypatch.setattr(nearcopies, "BLOCK_DOCUMENTS", 4)
+    rows = made_up(7)
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows, 5, 80)
+
+
+@pytest.mark.parametrize("size", [40, 2500, 3000, 8000, 20_000])
+def test_sketches_tell_unrelated_sets_apart(size):
+    draw = np.random.default_rng(size)
+    a, b = (draw.integers(0, 1 << 63, n, dtype=np.uint64) for n in (size, size + size // 5))
+    sketches = nearcopies.same_width([nearcopies.folded(a), nearcopies.folded(b)])
+    apart = int(np.bitwise_count(sketches[0] ^ sketches[1]).sum())
+    assert nearcopies.most_different(len(a) + len(b), 80) < apart <= len(a) + len(b)
+
+
 def test_empty_table_and_repeated_rows(spark):
     kind = "doc_id long, text string"
     assert near_copies(spark.createDataFrame([], kind)).count() == 0
