@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from contrail.llm.storage import kept
 
 BLOCK_CHARACTERS = 4 << 20  # benchmark text searched for in one pass over the documents
-LEAST_BYTES = 24  # items shorter in UTF-8 occur by chance; a Chinese question may have eight characters
-EDITED_CHARACTERS = 24  # shorter items are only found unchanged
+SHORT_BYTES = 24  # items shorter in UTF-8 may occur by chance; a Chinese question may have eight characters
+WHOLE_CHARACTERS = 24  # shorter items are found as whole words only
 WORD = re.compile(r"\w+")
 # Letters of scripts that put spaces between words; not Thai, Lao, Burmese, Khmer, Chinese or Japanese.
 SPACED = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -79,16 +79,17 @@ class Searcher:
 
     def search(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(item, errors, start, end) of each item's nearest occurrence in a plain text, if near enough."""
+        if not self.items:
+            return
         starts = defaultdict(set)
         for last, found in self.pieces.iter(text):
             for item, end in found:
                 starts[item].add(last + 1 - end)
         for item, places in starts.items():
             wanted, errors = self.items[item]
-            if len(wanted) < EDITED_CHARACTERS:
-                exact = next((at for at in sorted(places) if is_apart(text, at, at + len(wanted))), -1)
-            else:
-                exact = text.find(wanted)
+            is_whole = len(wanted) < WHOLE_CHARACTERS
+            ends = (at + len(wanted) for at in sorted(places) if at >= 0 and text.startswith(wanted, at) and (not is_whole or is_apart(text, at, at + len(wanted))))
+            exact = next(ends, 0) - len(wanted)
             if exact >= 0:
                 yield item, 0, exact, exact + len(wanted)
                 continue
@@ -103,7 +104,9 @@ class Searcher:
             if best:
                 distance, end = best
                 before = text[max(0, end - len(wanted) - errors) : end]
-                yield item, distance, end - closest(wanted[::-1], before[::-1], anchored=True)[1], end
+                start = end - closest(wanted[::-1], before[::-1], anchored=True)[1]
+                if not is_whole or is_apart(text, start, end):
+                    yield item, distance, start, end
 
 
 def _plain_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,9 +126,9 @@ def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05
     around them is compared with the whole item.
 
     Returns doc_id, item_id, errors, and start and end of the nearest occurrence
-    in the document's lower-case text. Null and empty texts contain nothing, and
-    items under LEAST_BYTES are left out, as chance would find them. Items under
-    EDITED_CHARACTERS are found only unchanged and as whole words.
+    in the document's lower-case text, and is_short, which marks items of so few
+    bytes that they may be there by chance. Items of under WHOLE_CHARACTERS are
+    found as whole words only. Null and empty texts contain nothing, and items without words are in none.
     Repeated documents and items are each reported.
 
     Items are searched for in blocks of bounded size, each in one pass over the
@@ -133,14 +136,14 @@ def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05
     """
     spark = documents.sparkSession
     named = items.select("item_id", F.col("text").cast("string"))
-    listed = kept(named.mapInArrow(_plain_items, named.schema).filter(F.octet_length("text") >= LEAST_BYTES))
+    listed = kept(named.mapInArrow(_plain_items, named.schema).filter("text <> ''"))
     texts = kept(listed.select("text").distinct())
     blocks = 1 + int(texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]) // BLOCK_CHARACTERS
 
     def hits(block: int) -> DataFrame:
         inside = F.pmod(F.xxhash64("text"), F.lit(blocks)) == block
         found = [row.text for row in texts.filter(inside).collect()]
-        wanted = [(text, int(len(text) * error_share) if len(text) >= EDITED_CHARACTERS else 0) for text in found]
+        wanted = [(text, int(len(text) * error_share)) for text in found]
         shared = spark.sparkContext.broadcast(wanted)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,4 +166,6 @@ def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05
         return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, item string, errors int, start long, end long")
 
     found = reduce(DataFrame.unionAll, [hits(block) for block in range(blocks)])
-    return found.join(listed.select("item_id", F.col("text").alias("item")), "item").select("doc_id", "item_id", "errors", "start", "end")
+    return found.join(listed.select("item_id", F.col("text").alias("item")), "item").select(
+        "doc_id", "item_id", "errors", "start", "end", (F.octet_length("item") < SHORT_BYTES).alias("is_short")
+    )

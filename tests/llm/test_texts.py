@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import textwrap
 import unicodedata
 
+import pytest
+
 from contrail.llm import chat, decontaminate, htmltext, license_texts, licenses
 
 # Made-up chat turns, some of which quote control strings of chat templates.
@@ -55,6 +58,7 @@ def test_benchmark_items_are_found_with_edits(spark):
         spark.createDataFrame([(7, item), (8, None), (9, "yes"), (10, item)], "item_id long, text string"),
     ).collect()
     assert sorted((r.doc_id, r.item_id, r.errors) for r in found) == [(1, 7, 0), (1, 10, 0), (2, 7, 3), (2, 10, 3), (6, 7, 0), (6, 10, 0)]
+    assert not any(r.is_short for r in found)
     place = next(r for r in found if r.doc_id == 1)
     assert docs[0][1][place.start : place.end] == item.rstrip("?")
 
@@ -72,12 +76,48 @@ def test_short_benchmark_items(spark):
     docs = [(1, f"问题{chinese}北京"), (2, "中国的首都是哪个城市？"), (3, f"Да. {russian} Там."), (4, "Нигде он живёт"), (5, "Нигде он живёт. Где он живёт?"), (6, "yes")]
     items = spark.createDataFrame([(7, chinese), (8, russian + " Там"), (9, "yes"), (10, russian)], "item_id long, text string")
     found = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
-    assert sorted((r.doc_id, r.item_id, r.errors) for r in found) == [(1, 7, 0), (3, 8, 0)]
+    assert sorted((r.doc_id, r.item_id, r.errors, r.is_short) for r in found) == [
+        (1, 7, 0, False), (3, 8, 0, False), (3, 10, 0, True), (5, 10, 0, True), (6, 9, 0, True)
+    ]
     assert decontaminate.is_apart("где он", 0, 3) and not decontaminate.is_apart("нигде он", 2, 8)
     searcher = decontaminate.Searcher([("где он живёт", 0)])
     assert list(searcher.search("нигде он живёт где он живёт")) == [(0, 0, 15, 27)]
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_no_benchmark_items(spark, adaptive):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        for rows in ([], [(1, "?!"), (2, None)]):
+            assert decontaminate.find_items(docs, spark.createDataFrame(rows, "item_id long, text string")).collect() == []
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_all_benchmark_items_against_all_texts(spark):
+    """Made-up items of many lengths, put into texts with none to many edits."""
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcde", k=draw.randint(2, 6))) for _ in range(60)]
+    items = [(n, " ".join(draw.choices(words, k=k))) for n, k in enumerate([1, 2, 2, 3, 8, 9, 12, 15, 20, 30, 40, 40])]
+    items = [(n, text) for n, text in items if not 20 <= len(text) < 24]
+    docs = []
+    for n in range(60):
+        part = list(draw.choice(items)[1])
+        for _ in range(draw.randint(0, 8) if n % 3 else 0):
+            part[draw.randrange(len(part))] = draw.choice(["", "a", "b", "xy"])
+        docs.append((n, " ".join(draw.choices(words, k=9)) + " " + "".join(part) + " " + " ".join(draw.choices(words, k=9))))
+    found = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    want = set()
+    for doc_id, text in docs:
+        text = decontaminate.plain(text)
+        for item_id, item in items:
+            if f" {item} " in f" {text} " if len(item) < 24 else distance(item, text) <= int(0.05 * len(item)):
+                want.add((doc_id, item_id))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 40
+
+
 def test_license_notices(spark):
     notice = licenses.TEMPLATES[0][1]
     docs = [(1, f"text\n  {notice.upper()}\n"), (2, "the licensed guide"), (3, None), (4, ""), (1, f"text\n  {notice.upper()}\n"),
