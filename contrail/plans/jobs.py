@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import schema
-from contrail.operators import clean, enrich, kpi, profile, warehouse
+from contrail.operators import airspace, clean, enrich, kpi, planning, profile, rotations, warehouse
 from contrail.plans import pipeline
 from contrail.plans.dashboard import write_snapshot
 from contrail.plans.incremental import IncrementalLoader
@@ -70,15 +70,15 @@ def flights(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.staging_rows(ex.scan_export_table(t.exports, t.listing))
 
 
-def staged_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean flights with what the delay jobs use, written once below the checkpoint folder and read back.
+def staged_flights(spark: SparkSession, folder: str, columns: list[str] = kpi.DELAY_INPUTS) -> DataFrame:
+    """Some columns of the clean flights, written once below the checkpoint folder and read back.
 
-    For jobs that read the flights in two differently pruned branches (a
+    For jobs that read the flights in two differently pruned branches (such as a
     baseline and the flights joined to it): the raw export is then scanned
-    once, and no track is read.
+    once, and no track is read unless a column needs it.
     """
-    path = scratch_path(spark, "delay-inputs")
-    write_table(flights(spark, folder).select(*kpi.DELAY_INPUTS), path)
+    path = scratch_path(spark, "flights")
+    write_table(flights(spark, folder).select(*columns), path)
     return spark.read.parquet(path)
 
 
@@ -358,6 +358,26 @@ def route_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.route_delay_summary(staged_flights(spark, folder))
 
 
+# --- planning, airspace and rotations --------------------------------------
+
+
+def ground_delay_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.ground_delay_plan(staged_flights(spark, folder, planning.PLAN_INPUTS))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.demand_forecast(staged_flights(spark, folder, planning.PLAN_INPUTS))
+
+
+def aircraft_rotations(spark: SparkSession, folder: str) -> DataFrame:
+    return rotations.aircraft_rotations(flights(spark, folder))
+
+
+def sector_saturation(spark: SparkSession, folder: str) -> DataFrame:
+    t = inputs(spark, folder, airspace.SECTOR_POINT_FIELDS)
+    return airspace.sector_saturation(ex.scan_export_table(t.exports, t.listing))
+
+
 # --- profiles --------------------------------------------------------------
 
 
