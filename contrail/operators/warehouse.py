@@ -3,8 +3,8 @@ in two roles, and one fact row per clean flight.
 
 Dimensions are small aggregates of staging. The fact keeps staging's row count:
 its date key is computed from the date itself, and airport keys come from a
-lookup join whose small side is broadcast only when its measured row count is
-below a bound; otherwise the join shuffles, and AQE splits a hot airport.
+lookup join. Spark broadcasts the airports if it measures them as small, and
+otherwise shuffles and splits a hot airport.
 """
 
 from __future__ import annotations

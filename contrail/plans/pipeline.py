@@ -76,8 +76,7 @@ def build_star(
 ) -> dict[str, DataFrame]:
     """Write the three star tables under ``folder`` and return them read back.
 
-    Dimensions are written first; the fact's airport join then knows the
-    airport dimension's exact row count and broadcasts it only when small.
+    Dimensions are written first, so that the fact joins the airports as written.
     """
     spark = staging.sparkSession
     out: dict[str, DataFrame] = {}
@@ -171,6 +170,24 @@ def run_flight_etl(
     return spark.createDataFrame(stages, "stage string, rows bigint")
 
 
+def load_export_folder(
+    spark: SparkSession,
+    folder: str,
+    weekday_names: DataFrame,
+    target: Warehouse,
+    language: str = config.DEFAULT_DAY_LANGUAGE,
+) -> DataFrame:
+    """The whole batch job over a folder of part files; returns the loaded fact with airport codes.
+
+    Every selected file's footer is checked before anything is written.
+    """
+    raw = ex.scan_export_folder(spark, folder, track_fields=ex.METRIC_POINT_FIELDS)
+    staging = sink_staging(enrich.staging_rows(raw), target.staging)
+    refresh_warehouse(staging, weekday_names, target, language)
+    star = read_star(spark, target)
+    return warehouse.fact_with_codes(star["fact_flight"], star["dim_airport"]).select(*schema.CODED_FACT_COLUMNS)
+
+
 def read_star(spark: SparkSession, target: Warehouse) -> dict[str, DataFrame]:
     return {name: read_table(spark, target.table(name)) for name in STAR_TABLES}
 

@@ -127,6 +127,9 @@ FACT_FLIGHT_COLUMNS = [
     "source_file",
 ]
 
+# Fact rows with airport codes in place of surrogate keys.
+CODED_FACT_COLUMNS = [c for c in FACT_FLIGHT_COLUMNS if not c.endswith("_id")] + ["origin", "destination"]
+
 
 def required_schema(with_lineage: bool = False) -> T.StructType:
     """The 13 required export columns, optionally followed by lineage columns."""
@@ -134,3 +137,8 @@ def required_schema(with_lineage: bool = False) -> T.StructType:
     if with_lineage:
         fields += [T.StructField(SOURCE_FILE, T.StringType()), T.StructField(ROW_INDEX, T.LongType())]
     return T.StructType(fields)
+
+
+def export_schema() -> T.StructType:
+    """All columns of the export."""
+    return T.StructType(REQUIRED_FIELDS + PROFILE_ONLY_FIELDS)

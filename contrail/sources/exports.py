@@ -173,42 +173,51 @@ def scan_export_table(exports: DataFrame, listing: DataFrame | None = None, all_
     )
 
 
-def scan_export_folder(
-    spark: SparkSession, folder: str, all_columns: bool = False, track_fields: tuple[str, ...] | None = None
-) -> DataFrame:
-    """Raw frame from a folder of delivered part files (not recursive).
+def select_part_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the selected export files in a folder, after a look at each file's footer.
 
-    Only ``*.snappy.parquet`` files are listed; Spark itself skips names starting
-    with ``_`` or ``.``. Fails when no file matches or a required column is
-    missing from the files' schema.
+    Subfolders and other files are ignored. Fails when no file is selected, when
+    a file cannot be read, and when one lacks a required column. Only names and
+    footers reach the driver.
     """
-    reader = spark.read.option("pathGlobFilter", "*" + config.EXPORT_FILE_SUFFIX).option(
-        "recursiveFileLookup", "false"
-    )
-    try:
-        found = reader.parquet(folder)
-    except Exception as exc:  # Spark raises when the glob matches nothing
-        raise ExportError(f"no export file matches *{config.EXPORT_FILE_SUFFIX} in {folder}") from exc
-    if not found.inputFiles():
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    entries = jvm.org.apache.hadoop.fs.Path(folder)
+    listed = jvm.java.util.ArrayList()
+    for status in entries.getFileSystem(conf).listStatus(entries):
+        name = status.getPath().getName()
+        if status.isFile() and name.endswith(config.EXPORT_FILE_SUFFIX) and not name.startswith(("_", ".")):
+            listed.add(status)
+    if not listed:
         raise ExportError(f"no export file matches *{config.EXPORT_FILE_SUFFIX} in {folder}")
-    _require_columns(found.schema)
-    if all_columns:
-        payload = [c for c in found.columns]
-        df = found
-    else:
-        payload = list(schema.REQUIRED_COLUMNS)
-        # An explicit schema prunes the unused export columns at the scan.
-        wanted = schema.required_schema()
-        if track_fields is not None:
-            wanted = pruned_schema(wanted, track_fields)
-        df = reader.schema(wanted).parquet(folder)
-    return df.select(
-        *payload,
-        # File names are URL-encoded in the metadata path; the base name is the
-        # part after the last slash.
-        F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B")).alias(schema.SOURCE_FILE),
-        F.col("_metadata.row_index").cast("bigint").alias(schema.ROW_INDEX),
-    )
+    try:
+        footers = jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, listed)
+    except Exception as exc:
+        raise ExportError(f"an export file in {folder} cannot be read: {exc}") from exc
+    paths = []
+    for footer in footers:
+        path, found = footer.getFile().toString(), footer.getParquetMetadata().getFileMetaData().getSchema()
+        missing = [name for name in schema.REQUIRED_COLUMNS if not found.containsField(name)]
+        if missing:
+            raise ExportError(f"{path} lacks required columns: {', '.join(missing)}")
+        paths.append(path)
+    return paths
+
+
+def with_file_lineage(files: DataFrame) -> DataFrame:
+    """Rows of part files with the name of their file and their position in it."""
+    # The name is URL-encoded in the metadata, but for a plus sign.
+    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+    return files.select("*", name.alias(schema.SOURCE_FILE), F.col("_metadata.row_index").cast("bigint").alias(schema.ROW_INDEX))
+
+
+def scan_export_folder(
+    spark: SparkSession, folder: str, all_columns: bool = False, track_fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Raw frame from a folder of delivered part files (not recursive), which are checked first."""
+    wanted = schema.export_schema() if all_columns else schema.required_schema()
+    if track_fields is not None:
+        wanted = pruned_schema(wanted, track_fields)
+    return with_file_lineage(spark.read.schema(wanted).parquet(*select_part_files(spark, folder)))
 
 
 def file_selection(listing: DataFrame, exports: DataFrame) -> DataFrame:

@@ -76,3 +76,13 @@ def test_folder_without_selected_files_fails(spark):
     pq.write_table(_table([("aa0009", 100, 400, "ZSTD")]), os.path.join(root, "part-1.c000.zstd.parquet"))
     with pytest.raises(ex.ExportError):
         ex.scan_export_folder(spark, root)
+
+
+def test_every_file_is_checked(spark, folder):
+    pq.write_table(_table([("aa0007", 100, 400, "X")]).drop_columns(["lastSeen"]), os.path.join(folder, "part-00009-x.snappy.parquet"))
+    with pytest.raises(ex.ExportError, match="part-00009-x.snappy.parquet lacks required columns: lastSeen"):
+        ex.scan_export_folder(spark, folder)
+    with open(os.path.join(folder, "part-00009-x.snappy.parquet"), "w") as broken:
+        broken.write("made up, not Parquet")
+    with pytest.raises(ex.ExportError, match="cannot be read"):
+        ex.scan_export_folder(spark, folder)

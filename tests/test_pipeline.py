@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from contrail.operators import warehouse
 from contrail.plans import jobs, pipeline
-from contrail.plans.incremental import IncrementalLoader
+from contrail.plans.incremental import FlightState, IncrementalLoader
 from contrail.plans.storage import path_exists
 from contrail.sources import exports as ex
 from tests.conftest import assert_same_rows, data_dir
+from tests.helpers import flight, raw_frame
 
 
 def tables(name="sf0.01"):
@@ -100,5 +101,42 @@ def test_replaying_a_batch_changes_nothing(spark):
     loader.load_all(t.exports, t.listing, t.weekday_names)
     before = loader.fact_with_codes().collect()
     first_file = ex.select_export_files(t.listing).filter("selected").select("file_name").limit(1)
-    loader.load_batch(t.exports, first_file, 99)
+    loader.load_batch(t.exports, first_file, 99, t.weekday_names)
     assert_same_rows(loader.fact_with_codes().collect(), before, "replay")
+
+
+def test_ids_stay_and_a_stopped_merge_is_finished(spark, monkeypatch):
+    t = jobs.inputs(spark, tables("odd"))
+    loader = IncrementalLoader(spark, fresh("inc-"))
+    files = [r.file_name for r in ex.select_export_files(t.listing).filter("selected").orderBy("modified_at", "file_name").collect()]
+    half = t.listing.filter(F.col("file_name").isin(files[: len(files) // 2]))
+    loader.load_all(t.exports, half, t.weekday_names, files_per_batch=len(files))
+
+    def ids():
+        fact, airports = (spark.read.parquet(f"{loader.root}/{name}").collect() for name in ("fact_flight", "dim_airport"))
+        flights = {(r.icao24, r.departure_ts, r.arrival_ts): r.flight_id for r in fact}
+        codes = {r.airport_code: r.airport_id for r in airports}
+        assert len(set(flights.values())) == len(fact) and len(set(codes.values())) == len(airports)
+        return flights | codes
+
+    before = ids()
+    # The load stops after the merge result is written and before it is in place.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(loader.state, "_replace", lambda number: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            loader.load_all(t.exports, t.listing, t.weekday_names, files_per_batch=len(files))
+    loader.load_all(t.exports, t.listing, t.weekday_names, files_per_batch=len(files))
+    after = ids()
+    assert all(after.get(key, n) == n for key, n in before.items())
+    assert_same_rows(loader.fact_with_codes().collect(), jobs.flights(spark, tables("odd")).select(*loader.fact_with_codes().columns).collect())
+    star = [spark.read.parquet(f"{loader.root}/{name}") for name in pipeline.STAR_TABLES]
+    assert all(r.violations == 0 for r in warehouse.integrity(*star).collect())
+
+
+def test_slots_without_flights_disappear(spark):
+    """A made-up flight whose earlier-named copy moves it to an unknown airport."""
+    state = FlightState(spark, fresh("state-"))
+    state.merge(raw_frame(spark, [flight(1, source_file="b.snappy.parquet")]))
+    assert [r.demand for r in state.hourly_demand().collect()] == [1]
+    state.merge(raw_frame(spark, [flight(1, origin=None, source_file="a.snappy.parquet")]))
+    assert state.hourly_demand().collect() == []
