@@ -20,7 +20,7 @@ from contrail.plans import pipeline
 from contrail.plans.dashboard import write_snapshot
 from contrail.plans.incremental import IncrementalLoader
 from contrail.plans.storage import write_table
-from contrail.plans.warehouse_sql import run_sql
+from contrail.plans.warehouse_sql import run_sql, write_kpi_report
 from contrail.functions.timefmt import utc_to_epoch
 from contrail.session import scratch_path
 from contrail.sources import exports as ex
@@ -430,7 +430,15 @@ def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
     t = inputs(spark, folder, ex.METRIC_POINT_FIELDS)
     target = pipeline.Warehouse(scratch_path(spark, "warehouse"))
     pipeline.run_flight_etl(t.exports, t.listing, t.weekday_names, target)
-    return run_sql(spark, target, "top_airports")
+    return run_sql(spark, target, "traffic_top_airports")
+
+
+def stored_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse, then publish the results of all stored KPI statements as one table."""
+    target = pipeline.Warehouse(scratch_path(spark, "warehouse"))
+    staging = pipeline.sink_staging(flights(spark, folder), target.staging)
+    pipeline.refresh_warehouse(staging, inputs(spark, folder).weekday_names, target)
+    return write_kpi_report(spark, target, target.table("kpi_report"))
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:

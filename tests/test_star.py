@@ -79,11 +79,11 @@ def test_stored_sql_and_dashboard_agree_with_kpis(spark, built):
     target = pipeline.Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     t = jobs.inputs(spark, f"{data_dir()}/odd")
     pipeline.run_flight_etl(t.exports, t.listing, t.weekday_names, target)
-    assert run_sql(spark, target, "top_airports").collect() == kpi.top_airports(spark.read.parquet(target.staging)).collect()
+    assert run_sql(spark, target, "traffic_top_airports").collect() == kpi.top_airports(spark.read.parquet(target.staging)).collect()
     staged = spark.read.parquet(target.staging)
-    weekdays = [(r.weekday, r.flights) for r in run_sql(spark, target, "flights_by_weekday").collect()]
+    weekdays = [(r.weekday, r.flights) for r in run_sql(spark, target, "congestion_by_weekday").collect()]
     assert weekdays == [(r.weekday, r.flights) for r in kpi.flights_by_weekday(staged, t.weekday_names).collect()]
-    hours = [tuple(r) for r in run_sql(spark, target, "departures_by_hour").collect()]
+    hours = [tuple(r) for r in run_sql(spark, target, "congestion_by_hour").collect()]
     assert hours == [tuple(r) for r in kpi.departures_by_hour(staged).orderBy("hour").collect()]
     routes = [(r.origin, r.destination, r.flights) for r in run_sql(spark, target, "top_routes").collect()]
     assert routes == [(r.origin, r.destination, r.flights) for r in kpi.top_routes(staged).collect()]
