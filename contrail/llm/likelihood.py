@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from contrail.llm.storage import kept
 from contrail.llm.wordcodes import mixed, words
 
-BLOCK_BYTES = 8 << 20  # text of the documents that are worked on together
+BLOCK_BYTES = 5 << 20  # text of the documents that are worked on together
 ROUNDS = 40  # of expectation-maximisation
 STEPS = 4  # of the estimates' scale for each halving, when held-out counts are gathered
 NEVER = 255  # on that scale: an estimate of zero
@@ -37,7 +37,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def packed() -> pa.RecordBatch:
         table, sink = pa.Table.from_batches(waiting), io.BytesIO()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as out:
             out.write_table(table)
         return pa.record_batch({"block": pa.array([number], pa.int64()), "documents": pa.array([sink.getvalue()], pa.binary())})
 
