@@ -85,7 +85,7 @@ def test_stored_sql_and_dashboard_agree_with_kpis(spark, built):
     assert weekdays == [(r.weekday, r.flights) for r in kpi.flights_by_weekday(staged, t.weekday_names).collect()]
     hours = [tuple(r) for r in run_sql(spark, target, "congestion_by_hour").collect()]
     assert hours == [tuple(r) for r in kpi.departures_by_hour(staged).orderBy("hour").collect()]
-    routes = [(r.origin, r.destination, r.flights) for r in run_sql(spark, target, "top_routes").collect()]
+    routes = [(r.origin, r.destination, r.flights) for r in run_sql(spark, target, "traffic_top_routes").collect()]
     assert routes == [(r.origin, r.destination, r.flights) for r in kpi.top_routes(staged).collect()]
     days = spark.read.parquet(target.table("dim_date")).count()
     assert run_sql(spark, target, "totals").first().days == days
