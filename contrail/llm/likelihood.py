@@ -82,12 +82,14 @@ def grams(packed: bytes, order: int) -> Grams:
 
 
 def planes(numbers: np.ndarray) -> bytes:
-    """Whole numbers by byte position, highest last, so that the mostly empty high bytes compress well."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers, compressed by byte position, as their high bytes are mostly empty. Their size comes first."""
+    data = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _own_counts(order: int, parts: int):
@@ -160,7 +162,7 @@ def _returned(blocks: pa.Table, counts: pa.Table) -> pa.Table:
     totals = np.concatenate([from_planes(data) for data in counts.column("counts").to_pylist()])
     return pa.table({
         "documents": blocks.column("documents"),
-        "counts": pa.array([pa.compress(planes(totals), "zstd", asbytes=True)], pa.binary()),
+        "counts": pa.array([planes(totals)], pa.binary()),
         "tokens": pa.array([sum(counts.column("tokens").to_pylist())], pa.int64()),
         "known": pa.array([sum(counts.column("known").to_pylist())], pa.int64()),
     })
@@ -171,7 +173,7 @@ def _with_counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tupl
     for batch in batches:
         for documents, counts in zip(batch.column("documents"), batch.column("counts"), strict=True):
             found = grams(documents.as_py(), order)
-            yield found, from_planes(pa.decompress(counts.as_py(), 8 * len(found.codes), "zstd")).astype(np.float64)
+            yield found, from_planes(counts.as_py()).astype(np.float64)
 
 
 def _held_out(order: int, tokens: int):
