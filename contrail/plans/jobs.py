@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import schema
-from contrail.operators import airspace, clean, enrich, kpi, planning, profile, rotations, warehouse
+from contrail.operators import airports, airspace, aloft, clean, delivery, enrich, kpi, planning, profile, rotations, warehouse
 from contrail.plans import pipeline
 from contrail.plans.dashboard import write_snapshot
 from contrail.plans.incremental import IncrementalLoader
@@ -378,6 +378,18 @@ def sector_saturation(spark: SparkSession, folder: str) -> DataFrame:
     return airspace.sector_saturation(ex.scan_export_table(t.exports, t.listing))
 
 
+def flights_aloft_peak(spark: SparkSession, folder: str) -> DataFrame:
+    return aloft.flights_aloft_peak(flights(spark, folder))
+
+
+def nearest_airport_for_unknown(spark: SparkSession, folder: str) -> DataFrame:
+    return airports.nearest_airport_for_unknown(staged_flights(spark, folder, airports.END_INPUTS))
+
+
+def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_completeness(raw(spark, folder), inputs(spark, folder).listing)
+
+
 # --- profiles --------------------------------------------------------------
 
 
