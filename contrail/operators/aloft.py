@@ -48,22 +48,15 @@ def flights_aloft_peak(flights: DataFrame) -> DataFrame:
     opened = hours.select(
         "*", (F.sum("net").over(calendar) - F.col("net")).alias("open"), F.lead("hour").over(calendar).alias("next_hour")
     )
-    busy = opened.select(
-        "hour",
-        (F.col("open") + F.col("top.level")).alias("peak"),
-        (-F.col("top.before")).alias("peak_second"),
-        (F.col("open") * config.SECONDS_PER_HOUR + F.col("flown")).alias("flown"),
-    ).filter("peak > 0")
+    # an hour stands for itself and, if someone stays aloft, for the hours without changes after it
     step = F.lit(config.SECONDS_PER_HOUR).cast("bigint")
-    quiet = (
-        opened.withColumn("peak", F.col("open") + F.col("net"))
-        .filter((F.col("peak") > 0) & (F.col("next_hour") > F.col("hour") + step))
-        .select(F.explode(F.sequence(F.col("hour") + step, F.col("next_hour") - step, step)).alias("hour"), "peak")
-        .select("hour", "peak", F.col("hour").alias("peak_second"), (F.col("peak") * step).alias("flown"))
-    )
-    return busy.unionByName(quiet).select(
-        epoch_to_utc(F.col("hour")).alias("slot"),
-        "peak",
-        epoch_to_utc(F.col("peak_second")).alias("peak_ts"),
-        (F.col("flown") / config.SECONDS_PER_HOUR).alias("mean_aloft"),
-    )
+    left = F.col("open") + F.col("net")
+    until = F.when(left > 0, F.col("next_hour") - step).otherwise(F.col("hour"))
+    slots = opened.select("*", left.alias("left"), F.explode(F.sequence("hour", until, step)).alias("slot"))
+    changed = F.col("slot") == F.col("hour")
+    return slots.select(
+        epoch_to_utc(F.col("slot")).alias("slot"),
+        F.when(changed, F.col("open") + F.col("top.level")).otherwise(F.col("left")).alias("peak"),
+        epoch_to_utc(F.when(changed, -F.col("top.before")).otherwise(F.col("slot"))).alias("peak_ts"),
+        (F.when(changed, F.col("open") + F.col("flown") / step).otherwise(F.col("left").cast("double"))).alias("mean_aloft"),
+    ).filter("peak > 0")
