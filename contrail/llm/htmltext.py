@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,18 +42,29 @@ ENDS = {
 }
 CLOSES_PARAGRAPH = BLOCK - {"html", "body", "li", "dt", "dd"}
 WIDEST = 40  # columns are padded up to this many characters
+SPREAD = 20  # places that a table may take up for each cell or line that fills one
+BREAK = -1  # a line break among the parts of an element
 
 
 class Open:
-    """An open element; `parts` holds texts, gaps (least number of line ends) and finished lines."""
+    """An open element; `parts` holds texts, line breaks, gaps (least number of line ends) and finished lines.
 
-    __slots__ = ("cells", "hidden", "number", "parts", "pre", "rows", "span", "tag")
+    What is `gone` takes no space, with all inside it. What is `unseen` keeps
+    its space, and elements inside it may show again.
+    """
+
+    __slots__ = ("cells", "down", "gone", "number", "parts", "pre", "rows", "span", "tag", "unseen")
 
     def __init__(self, tag: str, parent: Open | None, parts: list | None = None):
-        self.tag, self.hidden, self.pre = tag, bool(parent and parent.hidden), bool(parent and parent.pre)
+        self.tag, self.pre = tag, bool(parent and parent.pre)
+        self.gone, self.unseen = bool(parent and parent.gone), bool(parent and parent.unseen)
         self.parts = parts if parts is not None else parent.parts if parent else []
         self.cells = self.rows = self.number = None
-        self.span = 1
+        self.span = self.down = 1
+
+    @property
+    def hidden(self) -> bool:
+        return self.gone or self.unseen
 
 
 def own_lines(text: str) -> list[str]:
@@ -65,7 +77,7 @@ def laid_out(parts: list, pre: bool = False) -> list[str]:
     """Lines of text: white space collapsed unless `pre`, gaps merged, finished lines kept."""
     lines, words, gap = [], [], 0
 
-    def end_line() -> None:
+    def end_line() -> bool:
         nonlocal gap
         text = "".join(words)
         words.clear()
@@ -74,13 +86,16 @@ def laid_out(parts: list, pre: bool = False) -> list[str]:
             lines.extend([""] * (gap - 1 if lines else 0))
             lines.extend(ended)
             gap = 0
+        return bool(ended)
 
     for part in parts:
         if isinstance(part, str):
             words.append(part)
         else:
-            end_line()
-            if isinstance(part, int):
+            ended = end_line()
+            if part == BREAK:
+                gap = 1 if ended else gap + 1
+            elif isinstance(part, int):
                 gap = max(gap, part)
             elif part:
                 lines.extend([""] * (gap - 1 if lines else 0))
@@ -92,22 +107,63 @@ def laid_out(parts: list, pre: bool = False) -> list[str]:
     return lines[next((k for k, line in enumerate(lines) if line), 0) :] if pre else lines
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows as lines with a bar between padded cells."""
-    widths: list[int] = []
+def in_columns(rows: list[list[Open]]) -> list[list[list[str]]]:
+    """The lines of each cell in its column; places that a wide or tall cell also covers are empty.
+
+    Spans end early where they would cover over 20 places for each cell of the
+    table, so that no short page grows into a huge text.
+    """
+    placed, covered = [], {}  # column: rows that a cell above still covers
+    spare = 1000 + SPREAD * sum(map(len, rows))
     for row in rows:
+        spare -= len(covered)
+        if spare < 0:
+            covered = {}
+        line, still = [], {k: left - 1 for k, left in covered.items() if left > 1}
+        for cell in row:
+            while len(line) in covered:
+                line.append([])
+            wider = min(cell.span - 1, max(0, spare))
+            spare -= wider
+            if cell.down > 1:
+                still |= dict.fromkeys(range(len(line), len(line) + 1 + wider), cell.down - 1)
+            line += [laid_out(cell.parts, cell.pre)] + [[]] * wider
+        placed.append(line)
+        covered = still
+    return placed
+
+
+def aligned(rows: list[list[Open]]) -> list[str]:
+    """Table rows as lines with a bar between padded cells, whose own lines stand side by side.
+
+    Where one tall cell stands among very many, the row's cells follow one another instead.
+    """
+    placed = in_columns(rows)
+    widths: list[int] = []
+    for row in placed:
         widths += [0] * (len(row) - len(widths))
         for k, cell in enumerate(row):
-            widths[k] = max(widths[k], min(WIDEST, len(cell)))
-    return [" | ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows]
+            widths[k] = max([widths[k], *(min(WIDEST, len(line)) for line in cell)])
+    lines = []
+    for row in placed:
+        if len(row) * max(map(len, row)) > SPREAD * sum(max(1, len(cell)) for cell in row):
+            lines += [line for cell in row for line in cell]
+            continue
+        for across in zip_longest(*(cell or [""] for cell in row), fillvalue=""):
+            lines.append(" | ".join(part.ljust(width) for part, width in zip(across, widths, strict=False)).rstrip() if any(across) else "")
+    return lines
+
+
+def whole_number(text: str | None, otherwise: int) -> int:
+    """The number that an attribute begins with."""
+    found = re.match(r"\s*([+-]?[0-9]{1,9})", text or "")
+    return int(found[1]) if found else otherwise
 
 
-def is_hidden(tag: str, given: dict[str, str]) -> bool:
-    style = given.get("style", "").replace(" ", "").lower()
-    return (
-        tag in HIDDEN or "hidden" in given or "display:none" in style or "visibility:hidden" in style
-        or tag == "dialog" and "open" not in given
-    )
+def style_of(given: dict[str, str]) -> dict[str, str]:
+    """Properties of a style attribute; the last of a name counts."""
+    pairs = (part.partition(":") for part in given.get("style", "").lower().split(";"))
+    return {name.strip(): value.replace("!important", "").strip() for name, _, value in pairs}
 
 
 class Page:
@@ -121,22 +177,21 @@ class Page:
         node = self.stack.pop()
         self.open[node.tag] -= 1
         parent = self.stack[-1]
-        if node.hidden:
+        if node.gone:
             return
         if node.tag == "li":
             lines = laid_out(node.parts, node.pre)
-            mark = "- " if node.number is None else f"{node.number}. "
+            mark = "" if node.unseen else "- " if node.number is None else f"{node.number}. "
             if lines:
                 parent.parts += [1, [mark + lines[0], *(" " * len(mark) + line if line else "" for line in lines[1:])], 1]
         elif node.tag in ("td", "th"):
             row = next((x for x in reversed(self.stack) if x.cells is not None or x.tag == "table"), None)
-            text = " ".join(line.rstrip() if node.pre else line.strip() for line in laid_out(node.parts, node.pre) if line)
             if row is None:
-                parent.parts += [1, text, 1]
+                parent.parts += [1, laid_out(node.parts, node.pre), 1]
             else:
                 if row.cells is None:
                     row.cells = []
-                row.cells += [text] + [""] * (node.span - 1)
+                row.cells.append(node)
         elif node.tag in ("tr", "table"):
             table = node if node.tag == "table" else next((x for x in reversed(self.stack) if x.tag == "table"), None)
             if table is not None and node.cells:
@@ -184,31 +239,36 @@ class Page:
             self.close_through({"p"}, {"td", "th", "li", "table", "button", "div", "blockquote"})
         parent = self.stack[-1]
         if tag in VOID:
-            if not parent.hidden:
-                parent.parts += ["\n"] if tag == "br" and parent.pre else [1] if tag == "br" else [2] if tag == "hr" else []
+            if not parent.gone:
+                parent.parts += ["\n"] if tag == "br" and parent.pre else [BREAK] if tag == "br" else [2] if tag == "hr" else []
             return
         own = tag in ("li", "td", "th", "table", "pre")
         node = Open(tag, parent, [] if own else None)
         given = {}
         if attributes.strip(" /\n\t"):
             given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-        node.hidden = node.hidden or is_hidden(tag, given)
+        style = style_of(given) if "style" in given else {}
+        closed = tag == "dialog" and "open" not in given
+        node.gone = node.gone or tag in HIDDEN or "hidden" in given or style.get("display") == "none" or closed
+        if style.get("visibility") in ("visible", "hidden", "collapse"):
+            node.unseen = style["visibility"] != "visible"
         if tag == "table":
             node.rows = []
         elif tag == "tr":
             node.cells = []
-        elif tag in ("td", "th") and given.get("colspan", "").isdecimal():
-            node.span = max(1, min(1000, int(given["colspan"])))
+        elif tag in ("td", "th"):
+            node.span = max(1, min(1000, whole_number(given.get("colspan"), 1)))
+            node.down = max(0, whole_number(given.get("rowspan"), 1)) or 65534  # 0: down to the last row
         elif tag == "ol":
-            node.number = 0
+            node.number = whole_number(given.get("start"), 1) - 1
         elif tag == "li":
             listed = next((x for x in reversed(self.stack) if x.tag in ("ul", "ol", "menu")), None)
             if listed is not None and listed.number is not None:
-                listed.number += 1
+                listed.number = whole_number(given.get("value"), listed.number + 1)
                 node.number = listed.number
         elif tag == "pre":
             node.pre = True
-        if tag in BLOCK and not own and not node.hidden:
+        if tag in BLOCK and not own and not node.gone:
             parent.parts.append(2 if tag in PARAGRAPH else 1)
         self.stack.append(node)
         self.open[tag] += 1
@@ -230,8 +290,9 @@ def visible_text(html: str) -> str:
     """All text of a page that is not hidden, one line for each line of the layout.
 
     Paragraph-like blocks stand apart by an empty line, other blocks by a new
-    line. List items have a dash or number, table cells are aligned, and
-    preformatted text keeps its spaces. Broken or missing tags are repaired as
+    line, and line breaks add up. List items have a dash or number. Table cells
+    stand in their columns with their own lines, and preformatted text keeps its
+    spaces. Broken or missing tags are repaired as
     browsers do in common cases; no input is refused.
     """
     page, at = Page(), 0

@@ -154,6 +154,43 @@ def test_page_layout():
     ]
 
 
+def lines_of(page):
+    return htmltext.visible_text(page).split("\n")
+
+
+def test_line_breaks_add_up():
+    assert lines_of("first<br><br>second<br>third<br>") == ["first", "", "second", "third"]
+    assert lines_of("<br><div>a<br></div><div>b</div><br> <br>c") == ["a", "b", "", "", "c"]
+
+
+def test_cells_keep_lines_and_columns():
+    page = "<table><tr><td><h2>Title</h2><p>One.<p>Two.<ul><li>a<li>b</ul><td>side<br>bar<tr><td>x<td>y</table>"
+    assert lines_of(page) == ["Title | side", "      | bar", "One.  |", "", "Two.  |", "", "- a   |", "- b   |", "x     | y"]
+    spans = "<table><tr><td rowspan=2>tall<td colspan=2>wide<td>z<tr><td>b<td>c<td>d<tr><td>e<td rowspan=0>f<td>g<tr><td>h<td>i</table>"
+    assert lines_of(spans) == ["tall | wide |   | z", "     | b    | c | d", "e    | f    | g", "h    |      | i"]
+    assert lines_of("<table><tr><td><table><tr><td>in<td>ner</table><p>below</table>") == ["in | ner", "", "below"]
+
+
+def test_tables_do_not_grow_without_bound():
+    """Made-up pages whose spans and tall cells would cover billions of places."""
+    tall = "<table><tr>" + "<td rowspan=0 colspan=1000>x" * 20000 + "<tr><td>y" * 20000 + "</table>"
+    lines = "<table><tr>" + "<td>x" * 20000 + "<td>" + "y<br>" * 20000 + "</table>"
+    for page in (tall, lines):
+        text = htmltext.visible_text(page)
+        assert text.count("x") == text.count("y") == 20000 and len(text) < 20 * len(page)
+
+
+def test_visibility_rules():
+    assert lines_of("a<p style='color:red; DISPLAY:\tnone !important'>no</p>b") == ["ab"]
+    assert lines_of("<div style=visibility:hidden>no<p style='visibility: visible'>yes</p>no</div>") == ["yes"]
+    assert lines_of("<div style=display:none>no<p style=visibility:visible>no</p></div>x") == ["x"]
+    assert lines_of("<table><tr><td style=visibility:hidden>no<td>b<tr><td>c<td>d</table>") == ["  | b", "c | d"]
+
+
+def test_numbered_lists():
+    assert lines_of("<ol start=5><li>a<li>b<li value=9>c<li>d</ol><ol start=x><li>e</ol>") == ["5. a", "6. b", "9. c", "10. d", "", "1. e"]
+
+
 def test_blocks_in_preformatted_text():
     listing = "<pre>run:\n<ol>\n<li>if a:</li>\n<li>    b  c</li></ol>then\n\n  <b>x</b>\n<table><tr><td>1<td>  y</table></pre>end"
     assert htmltext.visible_text(listing).split("\n") == [
