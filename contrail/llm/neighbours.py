@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +75,10 @@ def balanced_parts(vectors: np.ndarray, graph: np.ndarray, parts: int, rounds: i
 
 
 def learn(vectors: np.ndarray, parts: int, hidden: int = 64, steps: int = 400) -> Router:
-    """Partition the vectors' neighbour graph and train a router to predict where neighbours lie."""
+    """Partition the vectors' neighbour graph and train a router to predict where neighbours lie.
+
+    `parts` is a power of two. With a single one there is nothing to predict.
+    """
     draw = np.random.default_rng(0)
     vectors = vectors.astype(np.float32)
     graph = neighbour_graph(vectors)
@@ -85,7 +89,7 @@ def learn(vectors: np.ndarray, parts: int, hidden: int = 64, steps: int = 400) -
     scale = 1 / max(1e-9, float(vectors.std()))
     weights = [draw.normal(0, 0.5 * scale / np.sqrt(vectors.shape[1]), (vectors.shape[1] + 1, hidden)), draw.normal(0, 0.1, (hidden + 1, wanted.shape[1]))]
     mean, spread = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, steps + 1):
+    for step in range(1, steps + 1 if parts > 1 else 1):
         rows = draw.integers(0, len(vectors), 512)
         given = _with_one(vectors[rows])
         middle = _with_one(np.tanh(given @ weights[0]))
@@ -142,11 +146,14 @@ def search(vectors: DataFrame, queries: DataFrame, most: int = 20, parts: int =
 
     Both tables have a long vec_id and embedding, an array of numbers. A
     query's own id is no answer to it. Vectors without a direction (see
-    `usable`) take no part, nor do those of another length than most have.
+    `usable`) take no part. Those of different lengths cannot be compared, so
+    each length is searched by itself.
 
     The neighbour graph of about `sample` different vectors, chosen by a hash,
     is cut into `parts` balanced partitions, and a small classifier learns
-    which of them hold a vector's neighbours. Every vector is filed under its
+    which of them hold a vector's neighbours. With few vectors there are fewer
+    partitions, so that each still holds more than a query's answer, and
+    `probes` shrinks alike. Every vector is filed under its
     likeliest partition, and a query is compared with all vectors of its
     `probes` likeliest ones, in blocks of bounded size. Vectors without clusters
     spread their neighbours over most partitions; the default suits such.
@@ -158,36 +165,38 @@ def search(vectors: DataFrame, queries: DataFrame, most: int = 20, parts: int =
         return table.select("vec_id", F.col("embedding").alias("vector")).filter(usable(F.col("vector")) & F.col("vec_id").isNotNull())
 
     known = cleaned(vectors)
-    kinds = known.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "length").first()
-    result = "query_id long, rank int, vec_id long, score double"
-    if kinds is None:
-        return vectors.sparkSession.createDataFrame([], result)
-    fits = F.size("vector") == kinds.length
-    share = int(min(1.0, sample / kinds.n) * (1 << 30))
-    chosen = known.filter(fits & (F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) < share)).select("vector").distinct()
-    learned = _matrix(chosen.limit(2 * sample).toArrow().column("vector"))
-    learned = learned[np.lexsort(learned.T)] if len(learned) else learned
-    router = learn(learned, parts) if len(learned) > 2 * parts else None
-    shared = vectors.sparkSession.sparkContext.broadcast(router)
-
-    def route(count: int):
+    routers, first = {}, 0  # by length: number of the first partition, partitions to probe, router
+    for length, count in known.groupBy(F.size("vector")).count().collect():
+        share = int(min(1.0, sample / count) * (1 << 30))
+        chosen = known.filter((F.size("vector") == length) & (F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) < share)).select("vector").distinct()
+        learned = _matrix(chosen.limit(2 * sample).toArrow().column("vector"))
+        own = 1
+        while 2 * own <= parts and len(learned) >= 4 * own * most:
+            own *= 2
+        # without a sampled vector (all are copies of one) any single partition will do
+        learned = learned[np.lexsort(learned.T)] if len(learned) else np.zeros((1, length))
+        routers[length] = first, -(-probes * own // parts), learn(learned, own)
+        first += own
+    shared = vectors.sparkSession.sparkContext.broadcast(routers)
+
+    def route(probing: bool):
         def run(batches):
             for batch in batches:
-                if shared.value is None:
-                    found = np.zeros((batch.num_rows, 1), dtype=np.int32)
-                else:
-                    levels = shared.value.levels(_matrix(batch.column("vector")).astype(np.float32))
-                    found = np.argsort(-levels, axis=1, kind="stable")[:, :count].astype(np.int32)
-                rows = np.repeat(np.arange(batch.num_rows), found.shape[1])
-                yield batch.take(pa.array(rows)).append_column("part", pa.array(found.ravel()))
+                lengths = pc.list_value_length(batch.column("vector"))
+                for length in set(lengths.to_pylist()) & shared.value.keys():
+                    alike = batch.filter(pc.equal(lengths, length))
+                    start, most_parts, router = shared.value[length]
+                    levels = router.levels(_matrix(alike.column("vector")).astype(np.float32))
+                    found = np.argsort(-levels, axis=1, kind="stable")[:, : most_parts if probing else 1].astype(np.int32)
+                    rows = np.repeat(np.arange(alike.num_rows), found.shape[1])
+                    yield alike.take(pa.array(rows)).append_column("part", pa.array(start + found.ravel(), pa.int32()))
 
         return run
 
-    def routed(table: DataFrame, count: int) -> DataFrame:
-        table = table.filter(fits)
-        return kept(table.mapInArrow(route(count), table.withColumn("part", F.lit(0)).schema))
+    def routed(table: DataFrame, probing: bool) -> DataFrame:
+        return kept(table.mapInArrow(route(probing), table.withColumn("part", F.lit(0)).schema))
 
-    filed, asked = routed(known, 1), routed(cleaned(queries), probes)
+    filed, asked = routed(known, False), routed(cleaned(queries), True)
     blocks = lambda table, name: table.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     sizes = F.broadcast(blocks(filed, "blocks").join(blocks(asked, "query_blocks"), "part"))  # a row for each part
 

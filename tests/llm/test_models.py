@@ -82,3 +82,22 @@ def test_vector_search(spark):
         assert sorted(ranked) == list(range(1, 21))
     assert hits >= 0.9 * 20 * len(found)
     assert neighbours.search(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_vector_search_by_length(spark):
+    """Made-up vectors of three lengths, too few of the short ones to fill an answer."""
+    draw = np.random.default_rng(1)
+    sizes = [3] * 12 + [2] + [8] * 300
+    rows = [(i, draw.normal(size=size).tolist()) for i, size in enumerate(sizes)]
+    table = spark.createDataFrame([*rows, (900, [1.0] * 5)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.search(table.filter("vec_id < 900"), table).collect():
+        found.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+    hits = 0
+    for i, vector in rows:
+        others = sorted((-np.dot(vector, other), j) for j, other in rows if j != i and len(other) == len(vector))[:20]
+        got = [j for _, j in sorted(found.pop(i, []))]
+        assert len(got) == len(others)
+        hits += len(set(got) & {j for _, j in others})
+        assert len(vector) == 8 or got == [j for _, j in others]
+    assert not found and hits >= 0.9 * 20 * 300
