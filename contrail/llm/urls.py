@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 1 << 14  # 64-bit blocks of the Bloom filter: 128 KB, enough for about 100,000 entries
+FILTER_WORDS = 1 << 20  # most 64-bit blocks of a Bloom filter: 8 MB, enough for about 6 million entries
+FILL = 6  # entries for each block
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -32,6 +34,21 @@ def _bits(entry: Column) -> Column:
     return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
 
 
+def _filter(entries: DataFrame, entry: Column, most_words: int) -> Callable[[Column], Column]:
+    """A blocked Bloom filter that grows with its entries, held as one array; tests whether a value may be one."""
+    count, words = entries.count(), 1
+    while words < most_words and FILL * words < count:
+        words *= 2
+    blocks = entries.groupBy(_block(entry, words).alias("block")).agg(F.bit_or(_bits(entry)).alias("bits"))
+    filled = entries.sparkSession.range(words).select(F.col("id").cast("int").alias("block")).join(blocks, "block", "left")
+    bloom = filled.select(F.sort_array(F.collect_list(F.struct("block", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))["bits"]).scalar()
+
+    def may_hold(value: Column) -> Column:
+        return F.get(bloom, _block(value, words)).bitwiseAND(_bits(value)) == _bits(value)
+
+    return may_hold
+
+
 def judge(pages: DataFrame, listed: DataFrame, default: str = "allow", filter_words: int = FILTER_WORDS) -> DataFrame:
     """Add host, path, rule and verdict to pages by the listed entry that fits their url best.
 
@@ -42,33 +59,40 @@ def judge(pages: DataFrame, listed: DataFrame, default: str = "allow", filter_wo
     so do null urls and such without "://". All rows and columns of `pages`
     stay, but those named host, path, rule or verdict are replaced.
 
-    Each url is cut to every shape (number of host labels, length of path) that
-    the list has. A blocked Bloom filter of fixed size, held as one array, lets
-    few unlisted cuts through; an exact join with the list removes those.
+    Hosts and their parent domains pass a Bloom filter of the listed hosts. The
+    few left are joined with the path lengths listed for their host, and cut
+    there. A second filter, of whole entries, lets few unlisted cuts through;
+    an exact join with the list removes those. Each filter has at most
+    `filter_words` blocks of 64 bits.
     """
     entries = (
         listed.filter(F.length("host") > 0)
-        .select(F.translate("host", _UPPER, _LOWER).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
-        .groupBy(F.concat("host", "path").alias("rule"), F.length("host").alias("host_chars"),
-                 F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars"))
+        .groupBy(F.translate("host", _UPPER, _LOWER).alias("rule_host"), F.coalesce("path", F.lit("")).alias("rule_path"))
         .agg(F.max("verdict").alias("rule_verdict"))
     )
-    shapes = entries.select(F.collect_set(F.struct("labels", "chars"))).scalar()
-    blocks = entries.groupBy(_block(F.col("rule"), filter_words).alias("block")).agg(F.bit_or(_bits(F.col("rule"))).alias("bits"))
-    filled = listed.sparkSession.range(filter_words).select(F.col("id").cast("int").alias("block")).join(blocks, "block", "left")
-    bloom = filled.select(F.sort_array(F.collect_list(F.struct("block", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))["bits"]).scalar()
+    hosts = entries.groupBy("rule_host").agg(F.collect_set(F.length("rule_path")).alias("lengths"))
+    labels = entries.select(F.collect_set(F.size(F.split("rule_host", r"\.")))).scalar()
+    rule = F.concat("rule_host", "rule_path")
+    host_listed, entry_listed = _filter(hosts, F.col("rule_host"), filter_words), _filter(entries, rule, filter_words)
 
     parted = pages.drop("host", "path", "rule", "verdict").select("*", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    shaped = parted.filter("host <> ''").select("host", "path", F.explode(shapes).alias("shape")).select("host", "path", "shape.*")
-    host = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("labels"))
-    cuts = shaped.filter((F.size(F.split("host", r"\.")) >= F.col("labels")) & (F.length("path") >= F.col("chars"))).select(
-        "host", "path", F.concat(host, F.substring(F.col("path"), F.lit(1), F.col("chars"))).alias("rule")
+    domains = (
+        parted.filter("host <> ''")
+        .select("host", "path", F.explode(labels).alias("labels"))
+        .filter(F.size(F.split("host", r"\.")) >= F.col("labels"))
+        .select("host", "path", F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("labels")).alias("rule_host"))
+    )
+    cuts = (
+        domains.filter(host_listed(F.col("rule_host")))
+        .join(hosts, "rule_host")
+        .select("host", "path", "rule_host", F.explode("lengths").alias("chars"))
+        .filter(F.length("path") >= F.col("chars"))
+        .select("host", "path", "rule_host", F.substring(F.col("path"), F.lit(1), F.col("chars")).alias("rule_path"))
     )
-    bits = _bits(F.col("rule"))
-    hits = cuts.filter(F.get(bloom, _block(F.col("rule"), filter_words)).bitwiseAND(bits) == bits).distinct()
-    best = F.max(F.struct(F.length("rule"), "host_chars", "rule", "rule_verdict"))
+    hits = cuts.filter(entry_listed(rule)).distinct()
+    best = F.max(F.struct(F.length(rule), F.length("rule_host"), rule.alias("rule"), "rule_verdict"))
     judged = (
-        hits.join(entries, "rule").groupBy("host", "path").agg(best.alias("best"))
+        hits.join(entries, ["rule_host", "rule_path"]).groupBy("host", "path").agg(best.alias("best"))
         .select("host", "path", "best.rule", F.col("best.rule_verdict").alias("verdict"))
     )
     return parted.join(judged, ["host", "path"], "left").select(

@@ -49,3 +49,19 @@ def test_url_rules(spark):
         ("xb.com", "/x", "com", "allow"), ("b.com", "/xy", "b.com/x", "block"), ("", "", None, "allow"), ("", "", None, "allow"),
         ("", "", None, "allow"), ("b.org", "/ c://d.net/", None, "allow"),
     ]
+
+
+def test_long_url_list(spark):
+    """A made-up list of 200,000 entries on 20,000 hosts, against a plain search of its prefixes."""
+    listed = spark.range(200_000).selectExpr(
+        "concat('h', id % 20000, '.org') as host", "concat('/', repeat('p', int(id % 90)), id) as path", "if(id % 3 = 0, 'allow', 'block') as verdict"
+    )
+    rules = {f"h{i % 20000}.org/{'p' * (i % 90)}{i}": "block" if i % 3 else "allow" for i in range(200_000)}
+    draw = random.Random(3)
+    found = [draw.choice(["www.", ""]) + draw.choice(list(rules)) + draw.choice(["", "/x", "0"]) for _ in range(300)]
+    urls_ = [f"http://{url}" for url in found] + [f"http://h{n}.org/none" for n in range(100)]
+    got = {r.page_id: (r.rule, r.verdict) for r in urls.judge(spark.createDataFrame(list(enumerate(urls_)), "page_id long, url string"), listed).collect()}
+    for n, url in enumerate(urls_):
+        bare = url.removeprefix("http://").removeprefix("www.")
+        fits = [bare[:k] for k in range(len(bare), 0, -1) if bare[:k] in rules]
+        assert got[n] == ((fits[0], rules[fits[0]]) if fits else (None, "allow")), url
