@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from contrail import config, schema
 from contrail.functions.ids import with_dense_ids
 
+# Staging columns that hold the natural keys of all three tables.
+KEY_INPUTS = [*schema.FLIGHT_KEY, "origin", "destination", "flight_date"]
+
 
 def date_key(day: Column) -> Column:
     """Date surrogate key yyyymmdd: unique per date, positive, needs no lookup."""
@@ -87,6 +90,29 @@ def dim_airport(flights: DataFrame, buckets: int | None = None) -> DataFrame:
     )
 
 
+def airport_codes(flights: DataFrame) -> DataFrame:
+    """Every code seen at either end of a flight, once."""
+    return flights.select(F.explode(F.array("origin", "destination")).alias("airport_code")).distinct()
+
+
+def surrogate_keys(flights: DataFrame) -> DataFrame:
+    """The natural key and id of each date, airport and flight.
+
+    ``flights`` needs only ``KEY_INPUTS``, and is read more than once; pass a
+    written table. Ids are those that the star tables get from the same flights.
+    """
+    dates = flights.select("flight_date").distinct().select(
+        F.lit("date").alias("entity"), F.date_format("flight_date", "yyyy-MM-dd").alias("natural_key"), date_key(F.col("flight_date")).alias("id")
+    )
+    airports = with_dense_ids(airport_codes(flights), ["airport_code"], "id").select(
+        F.lit("airport").alias("entity"), F.col("airport_code").alias("natural_key"), "id"
+    )
+    numbered = with_dense_ids(flights, list(schema.FLIGHT_KEY), "id", rows=flights.count()).select(
+        F.lit("flight").alias("entity"), F.concat_ws("|", *schema.FLIGHT_KEY).alias("natural_key"), "id"
+    )
+    return dates.unionByName(airports).unionByName(numbered)
+
+
 def _airport_lookup(dim: DataFrame, role: str) -> DataFrame:
     return dim.select(F.col("airport_code").alias(role), F.col("airport_id").alias(f"{role}_id"))
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail import schema
 from contrail.operators import airports, airspace, aloft, clean, delivery, enrich, kpi, planning, profile, rotations, warehouse
@@ -21,7 +20,6 @@ from contrail.plans.dashboard import write_snapshot
 from contrail.plans.incremental import IncrementalLoader
 from contrail.plans.storage import write_table
 from contrail.plans.warehouse_sql import run_sql, write_kpi_report
-from contrail.functions.timefmt import utc_to_epoch
 from contrail.session import scratch_path
 from contrail.sources import exports as ex
 
@@ -207,24 +205,8 @@ def fact_flight(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
-    dates = star["dim_date"].select(
-        F.lit("date").alias("entity"), F.date_format("flight_date", "yyyy-MM-dd").alias("natural_key"), F.col("date_id").alias("id")
-    )
-    airports = star["dim_airport"].select(F.lit("airport").alias("entity"), F.col("airport_code").alias("natural_key"), F.col("airport_id").alias("id"))
-    fact = star["fact_flight"]
-    # The fact keeps icao24 and the UTC times; the epochs are recovered exactly.
-    flights_ = fact.select(
-        F.lit("flight").alias("entity"),
-        F.concat_ws(
-            "|",
-            F.col("icao24"),
-            utc_to_epoch(F.col("departure_ts")).cast("string"),
-            utc_to_epoch(F.col("arrival_ts")).cast("string"),
-        ).alias("natural_key"),
-        F.col("flight_id").alias("id"),
-    )
-    return dates.unionByName(airports).unionByName(flights_)
+    """The ids that a load of the star schema gives to dates, airports and flights; reads no tracks."""
+    return warehouse.surrogate_keys(staged_flights(spark, folder, warehouse.KEY_INPUTS))
 
 
 def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,8 +215,9 @@ def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_totals(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
-    return warehouse.totals(star["fact_flight"], star["dim_airport"], star["dim_date"])
+    """Rows of the three star tables, counted from the flights' keys; reads no tracks."""
+    staged = staged_flights(spark, folder, warehouse.KEY_INPUTS)
+    return warehouse.totals(staged, warehouse.airport_codes(staged), staged.select("flight_date").distinct())
 
 
 def sink_staging(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,33 @@ def test_surrogate_keys_are_unique_and_consistent(spark):
     assert {r["natural_key"] for r in by_entity["flight"]} == flights
 
 
+def test_keys_and_totals_are_those_of_the_star(spark, built):
+    _, star = built
+    tables = f"{data_dir()}/odd"
+    ids = {(r.entity, r.natural_key): r.id for r in jobs.surrogate_keys(spark, tables).collect()}
+    wanted = {("date", str(r.flight_date)): r.date_id for r in star["dim_date"].collect()}
+    wanted |= {("airport", r.airport_code): r.airport_id for r in star["dim_airport"].collect()}
+    assert {key: found for key, found in ids.items() if key[0] != "flight"} == wanted
+    assert jobs.warehouse_totals(spark, tables).first() == warehouse.totals(star["fact_flight"], star["dim_airport"], star["dim_date"]).first()
+
+
+def test_each_integrity_rule_finds_its_fault(spark):
+    """Made-up star tables with one kind of fault for each rule."""
+    dates = [(1, "2026-03-01", 2026, "Sunday"), (1, "2026-03-02", 2026, "Monday"), (3, "2026-03-03", 2026, "Tuesday"), (4, "2026-03-03", 2026, None)]
+    date_table = spark.createDataFrame(dates, "date_id long, flight_date string, year int, day_name string").selectExpr(
+        "date_id", "date(flight_date) as flight_date", "year", "3 as month", "1 as day", "0 as weekday", "day_name", "false as is_weekend"
+    )
+    airports = spark.createDataFrame([(1, "AAAA"), (2, "BBBB"), (3, "BBBB"), (4, "CCCC"), (4, "DDDD"), (4, "EEEE")], "airport_id long, airport_code string")
+    facts = [(1, "a", 1, 1, 2), (2, None, 3, 1, 2), (3, "c", 9, 1, 2), (4, "d", 1, 9, 2), (5, "e", 1, 1, 9), (6, "f", 1, 9, 9), (None, "g", 1, None, None)]
+    fact = spark.createDataFrame(facts, "flight_id long, icao24 string, date_id long, origin_id long, destination_id long").selectExpr(
+        "*", "timestamp_ntz'2026-03-01' as departure_ts", "timestamp_ntz'2026-03-02' as arrival_ts", "1440.0D as duration_min"
+    )
+    assert {r.rule: r.violations for r in warehouse.integrity(date_table, airports, fact).collect()} == {
+        "dim_date_pk": 2, "dim_date_unique_date": 2, "dim_date_not_null": 1, "dim_airport_pk": 3, "dim_airport_unique_code": 2,
+        "fact_pk": 1, "fact_not_null": 1, "fact_date_fk": 1, "fact_origin_fk": 2, "fact_destination_fk": 2,
+    }
+
+
 def test_stored_sql_and_dashboard_agree_with_kpis(spark, built):
     staging, star = built
     target = pipeline.Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
