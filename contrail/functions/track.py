@@ -50,6 +50,12 @@ def flown_km(track: Column, radius_km: float = config.EARTH_RADIUS_KM) -> Column
     return F.when(n >= 2, F.aggregate(terms, F.lit(0.0), lambda acc, a: _add_leg(acc, a, radius_km)))
 
 
+def with_next(points: Column) -> Column:
+    """Each point as ``at`` with the one after it as ``next``, which is null for the last."""
+    tail = F.slice(points, 2, F.greatest(F.array_size(points) - 1, F.lit(0)))
+    return F.zip_with(points, tail, lambda p, q: F.struct(p.alias("at"), q.alias("next")))
+
+
 def first_point(track: Column) -> Column:
     return F.try_element_at(track, F.lit(1))
 

@@ -56,6 +56,18 @@ def keep_first_delivery(rows: DataFrame, order: list[str] | None = None) -> Data
     return rows.withColumn("_copy", F.row_number().over(first)).filter(F.col("_copy") == 1).drop("_copy")
 
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Rows without later copies of their flight, for jobs that need whole tracks.
+
+    Only keys delivered more than once are looked up; while those are few, Spark
+    broadcasts them and no track is shuffled. A row that the export itself
+    repeats, at the same file and position, stays repeated.
+    """
+    order = F.struct(*DELIVERY_ORDER)
+    repeated = rows.groupBy(*KEY).agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
+    return rows.join(repeated, KEY, "left").filter(F.col("_first").isNull() | (order == F.col("_first"))).drop("_first", "_copies")
+
+
 def with_duration(rows: DataFrame) -> DataFrame:
     return rows.withColumn("duration_min", duration_minutes())
 

@@ -1,4 +1,4 @@
-"""Planning ahead: ground delays that keep airports within capacity, and a forecast of demand."""
+"""Planning ahead: ground delays that keep airports within capacity, and forecasts of demand and flight times."""
 
 from __future__ import annotations
 
@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail import config
+from contrail.functions.geo import haversine_km
 from contrail.functions.timefmt import epoch_to_utc, utc_date, utc_hour_of_day, utc_hour_slot, utc_to_epoch
 from contrail.operators.kpi import capacity_from_demand, hourly_demand, is_known
+from contrail.operators.warehouse import airport_rollup
 
 # Staging columns from which plans and forecasts are made.
 PLAN_INPUTS = ["icao24", "firstSeen", "lastSeen", "origin", "destination"]
 
+# Staging columns from which flight times are forecast.
+FLIGHT_TIME_INPUTS = [
+    "icao24", "departure_ts", "arrival_ts", "flight_date", "origin", "destination", "duration_min",
+    "origin_lat", "origin_lon", "destination_lat", "destination_lon",
+]
+
 
 def ground_delay_plan(
     flights: DataFrame, quantile: float = config.CAPACITY_QUANTILE, min_slots: int = config.CAPACITY_MIN_SLOTS
@@ -88,3 +96,45 @@ def demand_forecast(flights: DataFrame, day: str | None = None) -> DataFrame:
     return means.join(F.broadcast(share)).join(actual, ["origin", "hour"], "left").select(
         F.col("origin").alias("airport"), slot.alias("slot"), forecast.alias("forecast"), F.coalesce("departures", F.lit(0)).cast("bigint").alias("actual")
     )
+
+
+def flight_time_forecast(flights: DataFrame, day: str | None = None, min_fit: float = 0.5) -> DataFrame:
+    """Expected minutes in the air of each flight of one day, from flights that landed before it.
+
+    ``day`` (yyyy-MM-dd) defaults to the latest departure date. A flight is
+    expected to take its route's median. On a route not flown before, it takes
+    what the distance between the airports suggests: a straight line through the
+    medians of the known routes. Where that line explains less than ``min_fit``
+    of their spread, or an airport has no known place, it takes the median of all
+    flights.
+
+    ``flights`` is read more than once; pass a written table.
+    """
+    known = flights.filter(is_known(F.col("origin")) & is_known(F.col("destination")))
+    target = F.lit(day).cast("date") if day else known.agg(F.max("flight_date")).scalar()
+    past = known.filter(F.col("arrival_ts") < target.cast("timestamp_ntz"))
+    medians = past.groupBy("origin", "destination").agg(F.median("duration_min").alias("usual"))
+    places = airport_rollup(past)
+
+    def with_distance(routes: DataFrame) -> DataFrame:
+        for end in ("origin", "destination"):
+            place = places.select(F.col("airport_code").alias(end), F.col("approx_lat").alias(f"{end}_y"), F.col("approx_lon").alias(f"{end}_x"))
+            routes = routes.join(place, end, "left")
+        return routes.withColumn("km", haversine_km(F.col("origin_y"), F.col("origin_x"), F.col("destination_y"), F.col("destination_x")))
+
+    # Two tables of one row each.
+    line = with_distance(medians).agg(
+        F.regr_slope("usual", "km").alias("per_km"), F.regr_intercept("usual", "km").alias("base"), F.regr_r2("usual", "km").alias("fit")
+    )
+    overall = past.agg(F.median("duration_min").alias("middle"), F.min("duration_min").alias("shortest")).filter("middle is not null")
+    today = known.filter(F.col("flight_date") == target).select("icao24", "departure_ts", "arrival_ts", "origin", "destination", "duration_min")
+    by_distance = F.when(F.col("fit") >= min_fit, F.greatest(F.col("base") + F.col("per_km") * F.col("km"), F.col("shortest")) + F.col("km") * 0)
+    return (
+        with_distance(today.join(medians, ["origin", "destination"], "left"))
+        .join(F.broadcast(line))
+        .join(F.broadcast(overall))
+        .select(
+            "icao24", "departure_ts", "arrival_ts", "origin", "destination",
+            F.coalesce("usual", by_distance, "middle").alias("forecast_min"), "duration_min",
+        )
+    )

@@ -1,4 +1,4 @@
-"""Chains of each aircraft's flights."""
+"""Chains of each aircraft's flights, and how delays pass along them."""
 
 from __future__ import annotations
 
@@ -53,3 +53,44 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
         F.when(is_known(F.col("origin")), F.col("origin")).when(ground >= 0, F.col("previous.destination")).otherwise(unknown).alias("resolved_origin"),
         F.when(is_known(F.col("destination")), F.col("destination")).when(ground_after >= 0, F.col("next.origin")).otherwise(unknown).alias("resolved_destination"),
     )
+
+
+def reactionary_delay(flights: DataFrame, planned: DataFrame, turnaround_s: int = 1800) -> DataFrame:
+    """What planned ground delays cost the later flights of the same aircraft.
+
+    A flight leaves as late as its own delay (``planned``, by flight and
+    ``delay_hours``) or as the delay of the flight before it, less what the time
+    on the ground beyond ``turnaround_s`` makes up for. So its delay is the
+    largest one planned up to it, each less all the slack since: a running
+    maximum. That is taken within each day first; one row per aircraft and day
+    then carries delays over days.
+
+    ``flights`` is read more than once; pass a written table.
+    """
+    own = planned.select("icao24", "departure_ts", "arrival_ts", (F.col("delay_hours") * config.SECONDS_PER_HOUR).cast("bigint").alias("primary_s"))
+    ground_s = F.round(F.col("ground_min") * 60).cast("bigint")
+    slack = F.coalesce(F.greatest(ground_s - turnaround_s, F.lit(0)), F.lit(0))
+    chain = aircraft_rotations(flights).join(own, ["icao24", "departure_ts", "arrival_ts"], "left").select(
+        "icao24",
+        "departure_ts",
+        "arrival_ts",
+        F.coalesce("primary_s", F.lit(0)).alias("primary_s"),
+        slack.alias("slack"),
+        F.lower("icao24").alias("aircraft"),
+        F.to_date("departure_ts").alias("day"),
+    )
+    so_far = Window.partitionBy("aircraft", "day").orderBy("departure_ts", "arrival_ts", "icao24")
+    chain = chain.withColumn("made_up", F.sum("slack").over(so_far)).withColumn("due", F.col("primary_s") + F.col("made_up"))
+
+    days = Window.partitionBy("aircraft").orderBy("day")
+    carried = (
+        chain.groupBy("aircraft", "day")
+        .agg(F.max("due").alias("due"), F.sum("slack").alias("slack"))
+        .withColumn("made_up", F.sum("slack").over(days))
+        .withColumn("left", F.max(F.col("due") - F.col("slack") + F.col("made_up")).over(days) - F.col("made_up"))
+        .select("aircraft", "day", F.lag("left").over(days).alias("carried"))
+    )
+    total = F.greatest(F.max("due").over(so_far) - F.col("made_up"), F.col("carried") - F.col("made_up"))
+    return chain.join(carried, ["aircraft", "day"]).withColumn("total_s", total).select(
+        "icao24", "departure_ts", "arrival_ts", "primary_s", "total_s", (F.col("total_s") - F.col("primary_s")).alias("reactionary_s")
+    )

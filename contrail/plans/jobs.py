@@ -14,7 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail import schema
-from contrail.operators import airports, airspace, aloft, clean, delivery, enrich, kpi, planning, profile, rotations, warehouse
+from contrail.operators import (
+    airports,
+    airspace,
+    aloft,
+    arrivals,
+    clean,
+    delivery,
+    enrich,
+    kpi,
+    planning,
+    profile,
+    rotations,
+    separation,
+    warehouse,
+)
 from contrail.plans import pipeline
 from contrail.plans.dashboard import write_snapshot
 from contrail.plans.incremental import IncrementalLoader
@@ -356,6 +370,30 @@ def aircraft_rotations(spark: SparkSession, folder: str) -> DataFrame:
     return rotations.aircraft_rotations(flights(spark, folder))
 
 
+def reactionary_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Each aircraft's delays, if all its flights keep to the ground delay plan."""
+    staged = staged_flights(spark, folder, [*planning.PLAN_INPUTS, "departure_ts", "arrival_ts"])
+    return rotations.reactionary_delay(staged, planning.ground_delay_plan(staged))
+
+
+def flight_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.flight_time_forecast(staged_flights(spark, folder, planning.FLIGHT_TIME_INPUTS))
+
+
+def terminal_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Transits are written once, as each is compared with all others at its airport."""
+    t = inputs(spark, folder, arrivals.ENTRY_POINT_FIELDS)
+    ends = staged_flights(spark, folder, airports.END_INPUTS)
+    path = scratch_path(spark, "transits")
+    write_table(arrivals.terminal_transits(ex.scan_export_table(t.exports, t.listing), ends), path)
+    return arrivals.terminal_arrival_delay(spark.read.parquet(path))
+
+
+def separation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = inputs(spark, folder, separation.AIR_POINT_FIELDS)
+    return separation.separation_conflicts(ex.scan_export_table(t.exports, t.listing))
+
+
 def sector_saturation(spark: SparkSession, folder: str) -> DataFrame:
     t = inputs(spark, folder, airspace.SECTOR_POINT_FIELDS)
     return airspace.sector_saturation(ex.scan_export_table(t.exports, t.listing))
