@@ -22,6 +22,7 @@ from contrail.operators import (
     clean,
     delivery,
     enrich,
+    flows,
     kpi,
     planning,
     profile,
@@ -394,6 +395,14 @@ def separation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return separation.separation_conflicts(ex.scan_export_table(t.exports, t.listing))
 
 
+def traffic_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths are written once, as finding the flows reads them many times."""
+    t = inputs(spark, folder, separation.AIR_POINT_FIELDS)
+    path = scratch_path(spark, "paths")
+    write_table(flows.flown_paths(ex.scan_export_table(t.exports, t.listing)), path)
+    return flows.traffic_flows(flows.assign_flows(spark.read.parquet(path)))
+
+
 def sector_saturation(spark: SparkSession, folder: str) -> DataFrame:
     t = inputs(spark, folder, airspace.SECTOR_POINT_FIELDS)
     return airspace.sector_saturation(ex.scan_export_table(t.exports, t.listing))
