@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators import warehouse
+from contrail.operators import enrich, warehouse
 from contrail.plans import jobs, pipeline
 from contrail.plans.incremental import FlightState, IncrementalLoader
 from contrail.plans.storage import path_exists
 from contrail.sources import exports as ex
+from contrail.streaming.flights import FlightStream
 from tests.conftest import assert_same_rows, data_dir
 from tests.helpers import flight, raw_frame
 
@@ -140,3 +142,18 @@ def test_slots_without_flights_disappear(spark):
     assert [r.demand for r in state.hourly_demand().collect()] == [1]
     state.merge(raw_frame(spark, [flight(1, origin=None, source_file="a.snappy.parquet")]))
     assert state.hourly_demand().collect() == []
+
+
+def test_a_batch_leaves_earlier_ones_as_they_are(spark):
+    """Made-up copies of one flight: the later batch brings the earlier-named file."""
+
+    def enriched(*made_up):
+        return enrich.enrich(raw_frame(*made_up))
+
+    flow = FlightStream(spark, fresh("stream-"))
+    flow.process_batch(enriched(spark, [flight(1, source_file="b.snappy.parquet"), flight(2, icao24=None)]), 0)
+    before = {path: path.stat().st_mtime_ns for path in Path(flow.path).parent.rglob("part-*.parquet")}
+    for _ in range(2):  # the second time as after a stop
+        flow.process_batch(enriched(spark, [flight(1, origin="CCCC", source_file="a.snappy.parquet"), flight(3, seconds=0)]), 1)
+    assert before and all(path.exists() and path.stat().st_mtime_ns == at for path, at in before.items())
+    assert [(r.source_file, r.origin) for r in flow.staging().collect()] == [("a.snappy.parquet", "CCCC")]
