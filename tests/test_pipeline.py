@@ -158,3 +158,4 @@ def test_a_batch_leaves_earlier_ones_as_they_are(spark):
     assert before and all(path.exists() and path.stat().st_mtime_ns == at for path, at in before.items())
     assert [(r.source_file, r.origin) for r in flow.staging().collect()] == [("a.snappy.parquet", "CCCC")]
     assert {(r.airport_code, r.movements) for r in flow.airport_movements().collect()} == {("CCCC", 1), ("BBBB", 1)}
+    assert tuple(flow.audit().first()) == (4, 1, 1, 1, 1)
