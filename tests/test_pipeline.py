@@ -159,3 +159,4 @@ def test_a_batch_leaves_earlier_ones_as_they_are(spark):
     assert [(r.source_file, r.origin) for r in flow.staging().collect()] == [("a.snappy.parquet", "CCCC")]
     assert {(r.airport_code, r.movements) for r in flow.airport_movements().collect()} == {("CCCC", 1), ("BBBB", 1)}
     assert tuple(flow.audit().first()) == (4, 1, 1, 1, 1)
+    assert [(r.hour, r.departures) for r in flow.departures_by_hour().collect()] == [(21, 1)]
