@@ -160,3 +160,4 @@ def test_a_batch_leaves_earlier_ones_as_they_are(spark):
     assert {(r.airport_code, r.movements) for r in flow.airport_movements().collect()} == {("CCCC", 1), ("BBBB", 1)}
     assert tuple(flow.audit().first()) == (4, 1, 1, 1, 1)
     assert [(r.hour, r.departures) for r in flow.departures_by_hour().collect()] == [(21, 1)]
+    assert [(r.airport, r.demand) for r in flow.hourly_demand().collect()] == [("CCCC", 1)]
