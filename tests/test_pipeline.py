@@ -13,6 +13,7 @@ from contrail.plans import jobs, pipeline
 from contrail.plans.incremental import FlightState, IncrementalLoader
 from contrail.plans.storage import path_exists
 from contrail.sources import exports as ex
+from contrail.streaming.duplicates import STATE_DDL, DuplicateStream
 from contrail.streaming.flights import FlightStream
 from tests.conftest import assert_same_rows, data_dir
 from tests.helpers import flight, raw_frame
@@ -161,3 +162,13 @@ def test_a_batch_leaves_earlier_ones_as_they_are(spark):
     assert tuple(flow.audit().first()) == (4, 1, 1, 1, 1)
     assert [(r.hour, r.departures) for r in flow.departures_by_hour().collect()] == [(21, 1)]
     assert [(r.airport, r.demand) for r in flow.hourly_demand().collect()] == [("CCCC", 1)]
+
+
+def test_duplicates_follow_from_appended_copies(spark):
+    """Made-up copies of two flights; the second batch is replayed as after a stop."""
+    flow = DuplicateStream(spark, fresh("copies-"))
+    first = [("a1", 1, 2, "b", 4, "x"), ("a1", 1, 2, "b", 3, "x"), ("a2", 1, 2, "b", 5, "y")]
+    flow.process_batch(spark.createDataFrame(first, STATE_DDL), 0)
+    for _ in range(2):
+        flow.process_batch(spark.createDataFrame([("a1", 1, 2, "a", 9, "z")], STATE_DDL), 1)
+    assert [tuple(r) for r in flow.report().collect()] == [("a1", 1, 2, 3, 2, "a", 9, True)]
