@@ -92,6 +92,28 @@ def test_conflicts_at_borders(spark):
     assert_same_rows(separation.separation_conflicts(raw.unionAll(raw.limit(5))).collect(), want)
 
 
+def test_conflicts_on_long_legs(spark):
+    """Made-up flights with minutes between their points, some faster than any aircraft and one over a pole."""
+
+    def path(n, lat, lon, lat_step, lon_step, seconds=840):
+        places = [(lat + lat_step * i, (lon + lon_step * i + 180) % 360 - 180) for i in range(8)]
+        return [(BASE_EPOCH + 7 * n + seconds * i, *place, 9000.0 + 20 * n, 0.0, False) for i, place in enumerate(places)]
+
+    ways = [(50.0, 175.0, 0.3, 1.5), (10.0, -3.0, 2.4, 2.5), (-40.0, 170.0, 9.0, 12.0), (89.9, 20.0, 0.01, 2.3), (89.9, 20.0, 0.01, 80.0)]
+    raw = raw_frame(spark, [flight(9 * w + n, track=path(n, *way)) for w, way in enumerate(ways) for n in range(3)])
+    want = plain_conflicts(jobs.clean.clean(raw).collect())
+    assert len(want) >= 12
+    assert_same_rows(separation.separation_conflicts(raw).collect(), want)
+
+
+def test_conflicts_list_legs(spark):
+    """A flight is shuffled by its legs, which are far fewer than the positions that are compared."""
+    track = [(BASE_EPOCH + 600 * i, 40.0, 0.5 * i, 9000.0, 0.0, False) for i in range(31)]
+    legs = separation.legs(raw_frame(spark, [flight(0, track=track)]), 900)
+    assert legs.count() == 31
+    assert 31 <= separation.listed_by_cube(legs, 9260, 30, 900).count() < 600 * 30 / 30 / 2
+
+
 def plain_transits(rows, places):
     for r in rows:
         at = places.get(r.estArrivalAirport)
