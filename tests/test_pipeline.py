@@ -164,6 +164,16 @@ def test_a_batch_leaves_earlier_ones_as_they_are(spark):
     assert [(r.airport, r.demand) for r in flow.hourly_demand().collect()] == [("CCCC", 1)]
 
 
+def test_replayed_batch_replaces_all_its_rows(spark):
+    """Made-up flights; a batch keeps nothing of an earlier attempt, even when it has no rows now."""
+    flow = FlightStream(spark, fresh("stream-"))
+    rows = enrich.enrich(raw_frame(spark, [flight(1), flight(2)]))
+    flow.process_batch(rows, 0)
+    flow.process_batch(rows, 1)
+    flow.process_batch(rows.limit(0), 1)
+    assert flow.audit().first().asDict() == {"rows_in": 2, "missing_key": 0, "duplicate": 0, "non_positive": 0, "rows_out": 2}
+
+
 def test_duplicates_follow_from_appended_copies(spark):
     """Made-up copies of two flights; the second batch is replayed as after a stop."""
     flow = DuplicateStream(spark, fresh("copies-"))
