@@ -90,46 +90,58 @@ def same_width(sketches: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduce(sketch.reshape(-1, width)) if len(sketch) > width else sketch for sketch in sketches])
 
 
-def _lists(values: list[np.ndarray], kind: type = np.int64) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, values)])
-    flat = np.concatenate(values).view(kind) if values else np.zeros(0, kind)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
-
-
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted shingle codes) of each text."""
     for found in words(batch.column("text")):
         yield from enumerate(shingle_sets(found, size), found.first)
 
 
-def _set_names(size: int, percent: int):
-    """Per document: number of shingles, a code of the whole set, and folded sketch; keys once for each set in a task."""
+def _whole(codes: np.ndarray) -> int:
+    """A code of a whole set."""
+    return int(mixed(codes).sum(dtype=np.uint64)) ^ len(codes)
+
+
+def _signed(codes: list[int]) -> pa.Array:
+    return pa.array(np.array(codes, dtype=np.uint64).view(np.int64))
+
+
+def _set_names(size: int):
+    """Per document: number of shingles, a code of the whole set, and folded sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        none = np.zeros(0, dtype=np.uint64)
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 sets = [codes for _, codes in _sets(part, size)]
-                whole = [int(mixed(codes).sum(dtype=np.uint64)) ^ len(codes) for codes in sets]
-                keys = []
-                for codes, code, doc_id in zip(sets, whole, part.column("doc_id"), strict=True):
-                    is_new = len(codes) and doc_id.is_valid and code not in seen
-                    keys.append(part_keys(codes, percent) if is_new else none)
-                    if is_new:
-                        seen.add(code)
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"),
                     "n_shingles": pa.array([len(codes) for codes in sets], pa.int64()),
-                    "whole": pa.array(np.array(whole, dtype=np.uint64).view(np.int64)),
-                    "keys": _lists(keys),
+                    "whole": _signed([_whole(codes) for codes in sets]),
                     "sketch": pa.array([folded(codes).tobytes() for codes in sets], pa.binary()),
                 })
 
     return run
 
 
+def _set_keys(size: int, percent: int):
+    """A row for each key of each set, with the set's code; once for each set in a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                new = {}
+                for _, codes in _sets(batch.slice(start, 512), size):
+                    if len(codes) and (whole := _whole(codes)) not in seen:
+                        seen.add(whole)
+                        new[whole] = part_keys(codes, percent)
+                if new:
+                    wholes = np.repeat(np.array(list(new), dtype=np.uint64), [len(keys) for keys in new.values()])
+                    yield pa.record_batch({"whole": pa.array(wholes.view(np.int64)), "key": pa.array(np.concatenate(list(new.values())).view(np.int64))})
+
+    return run
+
+
 def _close_members(percent: int):
     """Rows sorted by key and blocks -> links that join the members of each which their sketches cannot tell apart."""
 
@@ -253,13 +265,14 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     these are compared exactly, in pairs of blocks of bounded size. No step
     writes out all pairs of a group: tasks return forests of links.
     """
-    names = "doc_id long, n_shingles long, whole long, keys array<long>, sketch binary"
-    named = kept(documents.select("doc_id", "text").mapInArrow(_set_names(size, percent), names))
+    names = "doc_id long, n_shingles long, whole long, sketch binary"
+    named = kept(documents.select("doc_id", "text").mapInArrow(_set_names(size), names))
     filled = named.filter("n_shingles > 0 and doc_id is not null")
     same = filled.groupBy("whole").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch"))
     texts = kept(same)
 
-    keyed = named.select("whole", F.explode("keys").alias("key"))
+    # Keys take more room than anything else here, so they go straight into the shuffle and are not kept.
+    keyed = documents.filter("doc_id is not null").select("text").mapInArrow(_set_keys(size, percent), "whole long, key long")
     of_key = Window.partitionBy("key")
     ends = keyed.select("*", F.min("whole").over(of_key).alias("first"), F.max("whole").over(of_key).alias("last"), F.count("*").over(of_key).alias("n"))
     repeated = ends.filter("first <> last").select("key", "whole", F.ceil(F.col("n") / KEY_MEMBERS).cast("int").alias("blocks")).distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -91,3 +92,16 @@ def test_one_row_of_each_class_stays(spark):
     rows = [(5, "a b", "x"), (5, "a b", "x"), (6, "a b", "x"), (7, "c d", "y"), (8, None, "y"), (8, None, "y"), (None, "e", "y"), (None, "e", "y")]
     left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
     assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], rows[3], rows[4], *rows[6:]], key=str)
+
+
+def test_little_is_kept_beside_the_texts(spark):
+    draw = random.Random(5)
+    texts = [" ".join(f"{draw.getrandbits(24):06x}" for _ in range(600)) for _ in range(200)]
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def held():
+        return sum(file.stat().st_size for file in folder.rglob("part-*"))
+
+    before = held()
+    assert near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 200
+    assert held() - before < sum(map(len, texts)) / 4
