@@ -14,7 +14,7 @@ from contrail.plans.incremental import FlightState, IncrementalLoader
 from contrail.plans.storage import path_exists
 from contrail.sources import exports as ex
 from contrail.streaming.duplicates import STATE_DDL, DuplicateStream
-from contrail.streaming.flights import FlightStream
+from contrail.streaming.flights import DEMAND_COLUMNS, HOUR_COLUMNS, MOVEMENT_COLUMNS, FlightStream, export_stream
 from tests.conftest import assert_same_rows, data_dir
 from tests.helpers import flight, raw_frame
 
@@ -164,6 +164,26 @@ def test_a_batch_leaves_earlier_ones_as_they_are(spark):
     assert [(r.airport, r.demand) for r in flow.hourly_demand().collect()] == [("CCCC", 1)]
 
 
+@pytest.mark.parametrize(
+    ("columns", "result", "counts"),
+    [
+        (DEMAND_COLUMNS, FlightStream.hourly_demand, [1]),
+        (HOUR_COLUMNS, FlightStream.departures_by_hour, [2]),
+        (MOVEMENT_COLUMNS, FlightStream.airport_movements, [1, 1, 2]),
+    ],
+)
+def test_counts_do_not_measure_tracks(spark, columns, result, counts):
+    """Made-up flights, one delivered twice and one without a known origin."""
+    landing, root = f"{fresh('landing-')}/files", fresh("stream-")
+    rows = raw_frame(spark, [flight(1), flight(1), flight(2, origin=None), flight(3, seconds=0)])
+    rows.drop("source_file", "row_index").coalesce(1).write.parquet(landing)
+    flow = FlightStream(spark, root, columns)
+    flow.start(export_stream(spark, landing), f"{root}/checkpoint").awaitTermination()
+    assert sorted(r[-1] for r in result(flow).collect()) == counts
+    assert flow.rows().count() == 4
+    assert not {"flown_km", "direct_km", "max_altitude_m"} & set(spark.read.parquet(flow.path).columns)
+
+
 def test_replayed_batch_replaces_all_its_rows(spark):
     """Made-up flights; a batch keeps nothing of an earlier attempt, even when it has no rows now."""
     flow = FlightStream(spark, fresh("stream-"))
